@@ -14,31 +14,34 @@ from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str,
-                order_by: list[Column] | None = None, mode: str = "overwrite",
-                final_newline: bool = True, order_key: str | None = None) -> None:
-    """Write one text line per row of ``df``.
+                order_by: list[Column] | None = None, mode: str = "overwrite") -> None:
+    """Write one text line per row of ``df``; ``order_by`` fixes the line
+    order across part files."""
+    line_col = F.col(line) if isinstance(line, str) else line
+    ordered = df.orderBy(*order_by) if order_by else df
+    ordered.select(line_col.alias("value")).write.mode(mode).text(path)
+
+
+def write_bounded_lines(spark: SparkSession, lines: list[str], path: str) -> None:
+    """Write a short list of lines as one file with no final newline.
 
-    ``order_by`` fixes the line order across part files. With
-    ``final_newline=False`` the output ends without a line break, which needs
-    an ascending numeric ``order_key`` naming the last row.
+    The folder holds a single part file, replaced on every write.
+
+    Only for inputs of proven small size, such as a dictionary rank slice:
+    the lines are already on the driver and are written through the Hadoop
+    file system of ``path``, so any shared storage works.
     """
-    line_col = F.col(line) if isinstance(line, str) else line
-    out = df.select(line_col.alias("value"), *([F.col(order_key)] if order_key else []))
-    if not final_newline:
-        if order_key is None:
-            raise ValueError("final_newline=False needs an order_key")
-        last = out.agg(F.max(order_key).alias("_last"))
-        out = (out.crossJoin(F.broadcast(last))
-               .select(F.when(F.col(order_key) == F.col("_last"), F.col("value"))
-                       .otherwise(F.concat(F.col("value"), F.lit("\n"))).alias("value"),
-                       F.col(order_key)))
-        order_by = [F.col(order_key)]
-    if order_by:
-        out = out.orderBy(*order_by)
-    writer = out.select("value").write.mode(mode)
-    if not final_newline:
-        writer = writer.option("lineSep", "")
-    writer.text(path)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    fs.mkdirs(folder)
+    stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.txt"), True)
+    try:
+        stream.write(bytearray("\n".join(lines).encode("utf-8")))
+    finally:
+        stream.close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
