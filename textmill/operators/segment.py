@@ -153,15 +153,17 @@ def segment_run_rows(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str])
     return per_run.select(*keys, "run", pieces.alias("pieces"))
 
 
-def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str = "doc_id",
+def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``(id, tokens)`` for every document: segmented Han runs and whole
-    non-Han runs, in text order. Documents without runs get an empty array."""
-    run_rows = (docs.select(id_col, F.posexplode_outer(runs(F.col(text_col))).alias("pos", "run"))
+    """``(id..., tokens)`` for every row: segmented Han runs and whole non-Han
+    runs, in text order. Rows without runs get an empty array. ``id_col`` may
+    name several key columns."""
+    keys = [id_col] if isinstance(id_col, str) else list(id_col)
+    run_rows = (docs.select(*keys, F.posexplode_outer(runs(F.col(text_col))).alias("pos", "run"))
                 .withColumn("is_han", F.col("run").rlike(IS_HAN)))
-    seg = segment_run_rows(run_rows, lex, [id_col, "pos"])
-    collected = (seg.groupBy(id_col)
+    seg = segment_run_rows(run_rows, lex, [*keys, "pos"])
+    collected = (seg.groupBy(*keys)
                  .agg(F.sort_array(F.collect_list(
                      F.when(F.col("pos").isNotNull(), F.struct("pos", "pieces")))).alias("ps")))
     return collected.select(
-        id_col, F.flatten(F.transform("ps", lambda p: p["pieces"])).alias("tokens"))
+        *keys, F.flatten(F.transform("ps", lambda p: p["pieces"])).alias("tokens"))
