@@ -72,3 +72,16 @@ def load_clean_corpus(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 def empty_tokens_if_null(df: DataFrame, col: str = "tokens") -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.array().cast("array<string>")))
+
+
+def latin_clean_corpus(docs: DataFrame, stopwords: list[str], min_len: int = 2,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Clean tokens of Latin-script text: letter-and-digit runs, lower-cased,
+    stop words and short tokens dropped, no ASCII filter, empty documents out."""
+    from textmill.functions.text import WORD_PATTERN, runs
+
+    tokens = docs.select(F.col(id_col).alias("doc_id"),
+                         F.transform(runs(F.col(text_col), WORD_PATTERN),
+                                     lambda t: F.lower(t)).alias("tokens"))
+    out = C.drop_short_tokens(C.remove_stopwords(tokens, stopwords), min_len)
+    return C.drop_empty_documents(out)

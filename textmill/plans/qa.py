@@ -32,7 +32,8 @@ from textmill.sources.tables import read_table
 from textmill.sources.wordlists import median_idf, read_lexicon, read_stopwords
 
 TEXT = "qtext"
-EMPTY = F.array().cast("array<string>")
+def _empty():
+    return F.array().cast("array<string>")
 
 
 @dataclass
@@ -135,7 +136,7 @@ def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True)
     if prune:
         merged = merged.select(TEXT, K.prune_keywords(F.col("keywords")).alias("keywords"))
     return (texts.join(merged, TEXT, "left")
-            .select(TEXT, F.coalesce("keywords", EMPTY).alias("keywords")))
+            .select(TEXT, F.coalesce("keywords", _empty()).alias("keywords")))
 
 
 def per_question(questions: DataFrame, by_text: DataFrame, cols: list[str]) -> DataFrame:
@@ -336,22 +337,22 @@ def adjacency_keywords(spark: SparkSession, base: str) -> DataFrame:
     return _keyword_job(spark, base, adjacency_by_text, ["rank", "term", "score"])
 
 
-def _all_questions(questions: DataFrame, by_text: DataFrame) -> DataFrame:
+def keywords_per_question(questions: DataFrame, by_text: DataFrame) -> DataFrame:
     out = (questions.select("question_id", F.col("question").alias(TEXT))
            .join(by_text, TEXT, "left"))
-    return out.select("question_id", F.coalesce("keywords", EMPTY).alias("keywords"))
+    return out.select("question_id", F.coalesce("keywords", _empty()).alias("keywords"))
 
 
 def merge_keywords(spark: SparkSession, base: str) -> DataFrame:
     profile = load_han_profile(spark, base)
     questions = load_questions(spark, base)
-    return _all_questions(questions, merged_by_text(question_texts(questions), profile))
+    return keywords_per_question(questions, merged_by_text(question_texts(questions), profile))
 
 
 def question_keywords(spark: SparkSession, base: str) -> DataFrame:
     profile = load_han_profile(spark, base)
     questions = load_questions(spark, base)
-    return _all_questions(questions, keywords_by_text(question_texts(questions), profile))
+    return keywords_per_question(questions, keywords_by_text(question_texts(questions), profile))
 
 
 def prune_keywords(spark: SparkSession, base: str) -> DataFrame:

@@ -498,3 +498,17 @@ def dictionary_export(spark: SparkSession, base: str, out_dir: str | None = None
     write_dictionary(T.select_dictionary(scored_candidates(clean, profile), DICTIONARY_START, DICTIONARY_STOP),
                      f"{out_dir}/dictionary")
     return read_dictionary(spark, f"{out_dir}/dictionary")
+
+
+# ---------------------------------------------------------------- any token profile
+
+def tagged_candidates(clean: DataFrame, tags: DataFrame, allowed=T.NOUN_TAGS) -> DataFrame:
+    """Vocabulary terms whose tag in ``tags`` (``word, tag``) is allowed."""
+    return T.filter_tags(T.tag_vocabulary(T.vocabulary(clean), tags), allowed)
+
+
+def dictionary_from_tokens(clean: DataFrame, tags: DataFrame, start: int = DICTIONARY_START,
+                           stop: int = DICTIONARY_STOP, formula: str = "documented") -> DataFrame:
+    """The topic dictionary of any clean corpus ``doc_id, tokens`` and tag table."""
+    counts = T.document_frequency(clean, tagged_candidates(clean, tags))
+    return T.select_dictionary(T.score_terms(counts, T.corpus_stats(clean), formula), start, stop)

@@ -41,15 +41,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables and exports below it so that every
-    executor can read them back after a loss. It must be configured by the
-    caller; no machine-local fallback is invented here.
+    executor can read them back after a loss. On a cluster it must be
+    configured. Only a local-mode session, where the one machine is the
+    whole cluster, gets a scratch folder when the setting is missing.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="textmill-"))
+        path = spark.sparkContext.getCheckpointDir()
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path.rstrip("/")

@@ -59,3 +59,15 @@ def read_questions(questions: DataFrame) -> DataFrame:
     """One row per distinct ``question_id``, all columns copied unchanged."""
     cols = ["question_id", "session_id", "asked_at", "received_at", "question"]
     return dedupe_copies(questions.select(*cols), "question_id", "question").select(*cols)
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the readers.
+READ_CORPUS_SQL = """
+SELECT DISTINCT doc_id, board, fetched_at, coalesce(text, '') AS text
+FROM corpus_docs
+"""
+
+READ_QUESTIONS_SQL = """
+SELECT DISTINCT question_id, session_id, asked_at, received_at, question
+FROM questions
+"""

@@ -76,3 +76,29 @@ def median_idf(background_idf: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
     return ranked.where(F.col("rn") == F.floor(F.col("n") / 2) + 1).select(
         F.col("idf").alias("median_idf"))
+
+
+# Reference SQL (DuckDB, tables as views under their names). Unicode white
+# space is tab, LF, VT, FF, CR, U+0085 and the separator categories.
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+READ_STOPWORDS_SQL = f"""
+SELECT DISTINCT term FROM (
+  SELECT regexp_replace(entry, '^{_WS}+|{_WS}+$', '', 'g') AS term FROM stopword_lines)
+WHERE term <> ''
+"""
+
+MERGE_STOPWORDS_SQL = f"""
+SELECT term, list(DISTINCT list_name ORDER BY list_name) AS lists FROM (
+  SELECT list_name, regexp_replace(entry, '^{_WS}+|{_WS}+$', '', 'g') AS term
+  FROM stopword_lines)
+WHERE term <> ''
+GROUP BY term
+"""
+
+READ_LEXICON_SQL = f"""
+SELECT word, coalesce(max(freq), 1) AS freq, coalesce(min(tag), 'x') AS tag FROM (
+  SELECT regexp_replace(word, '^{_WS}+|{_WS}+$', '', 'g') AS word, freq, tag FROM lexicon)
+WHERE word <> ''
+GROUP BY word
+"""
