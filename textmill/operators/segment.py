@@ -108,24 +108,32 @@ def best_split(run: str, starts, lengths, logps) -> list[str]:
     return pieces
 
 
-def _best_split_batch(run: pd.Series, starts: pd.Series, lengths: pd.Series,
-                      logps: pd.Series) -> pd.Series:
-    return pd.Series([best_split(r, s, ln, lp)
-                      for r, s, ln, lp in zip(run, starts, lengths, logps)])
-
-
-def _best_split_udf(*cols):
+def _segment_batch(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths: pd.Series,
+                   logps: pd.Series) -> pd.Series:
+    out = []
+    for rs, hs, ss, ls, ps in zip(runs, han, starts, lengths, logps):
+        tokens: list[str] = []
+        for run, is_han, s, ln, lp in zip(rs, hs, ss, ls, ps):
+            if run is None:
+                continue
+            tokens.extend(best_split(run, s, ln, lp) if is_han else [run])
+        out.append(tokens)
+    return pd.Series(out)
+
+
+def _segment_udf(*cols):
     # Built on first use: worker processes import this module without a session.
-    return F.pandas_udf(_best_split_batch, "array<string>")(*cols)
+    return F.pandas_udf(_segment_batch, "array<string>")(*cols)
 
 
-def segment_run_rows(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) -> DataFrame:
-    """Add ``pieces`` to rows ``keys + [run, is_han]``.
+def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) -> DataFrame:
+    """``keys + [run, is_han, c]``: the matched pieces of every run.
 
-    Han runs are segmented, other runs stay whole and a null run (a text
-    without runs) gives an empty array. Rows are grouped by ``keys`` only,
-    so when the first key is the partitioning key no shuffle is needed, and
-    every input row keeps exactly one output row.
+    ``ci``, ``cl`` and ``cp`` are parallel arrays of the start offset,
+    length and log probability of each piece that is a lexicon word or a
+    single character; non-Han and null runs get empty arrays. Primitive
+    arrays keep the per-text rows compact. Grouping is by ``keys`` only, so when the
+    first key is the partitioning key no shuffle is needed.
     """
     n = F.length("run")
     no_starts = F.array().cast("array<int>")
@@ -143,27 +151,28 @@ def segment_run_rows(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str])
                .where(F.col("i").isNull() | (F.col("L") == 1) | F.col("word").isNotNull())
                .select(*keys, "run", "is_han", "i", "L",
                        F.coalesce(F.col("logp"), F.lit(-lex.ln_total)).alias("logp")))
-    per_run = (matched.groupBy(*keys, "run", "is_han")
-               .agg(F.collect_list(F.when(F.col("i").isNotNull(),
-                                          F.struct("i", "L", "logp"))).alias("c")))
-    han_split = _best_split_udf(F.col("run"), F.col("c.i"), F.col("c.L"), F.col("c.logp"))
-    pieces = (F.when(F.col("run").isNull(), F.array().cast("array<string>"))
-              .when(~F.col("is_han"), F.array("run"))
-              .otherwise(han_split))
-    return per_run.select(*keys, "run", pieces.alias("pieces"))
+    return (matched.groupBy(*keys, "run", "is_han")
+            .agg(F.collect_list("i").alias("ci"), F.collect_list("L").alias("cl"),
+                 F.collect_list(F.when(F.col("i").isNotNull(), F.col("logp"))).alias("cp")))
 
 
 def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(id..., tokens)`` for every row: segmented Han runs and whole non-Han
     runs, in text order. Rows without runs get an empty array. ``id_col`` may
-    name several key columns."""
+    name several key columns.
+
+    The runs of a text are gathered back into its row before the dynamic
+    programme runs, so the Python step is the last one and no regrouping
+    (and no shuffle) follows it.
+    """
     keys = [id_col] if isinstance(id_col, str) else list(id_col)
     run_rows = (docs.select(*keys, F.posexplode_outer(runs(F.col(text_col))).alias("pos", "run"))
                 .withColumn("is_han", F.col("run").rlike(IS_HAN)))
-    seg = segment_run_rows(run_rows, lex, [*keys, "pos"])
-    collected = (seg.groupBy(*keys)
-                 .agg(F.sort_array(F.collect_list(
-                     F.when(F.col("pos").isNotNull(), F.struct("pos", "pieces")))).alias("ps")))
-    return collected.select(
-        *keys, F.flatten(F.transform("ps", lambda p: p["pieces"])).alias("tokens"))
+    per_run = run_candidates(run_rows, lex, [*keys, "pos"])
+    per_doc = (per_run.groupBy(*keys)
+               .agg(F.sort_array(F.collect_list(
+                   F.struct("pos", "run", "is_han", "ci", "cl", "cp"))).alias("r")))
+    tokens = _segment_udf(F.col("r.run"), F.col("r.is_han"), F.col("r.ci"), F.col("r.cl"),
+                          F.col("r.cp"))
+    return per_doc.select(*keys, tokens.alias("tokens"))

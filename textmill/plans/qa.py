@@ -25,7 +25,7 @@ from textmill.operators import keywords as K
 from textmill.operators import search as S
 from textmill.operators.clean import stopword_list
 from textmill.operators.segment import SegmentLexicon, prepare_lexicon, segment_runs
-from textmill.session import new_run_dir
+from textmill.session import cut_lineage, new_run_dir
 from textmill.sources.knowledge_base import answer_fields, read_knowledge_base
 from textmill.sources.records import read_questions
 from textmill.sources.tables import read_table
@@ -126,8 +126,14 @@ def adjacency_by_text(texts: DataFrame, profile: TextProfile, k: int = 20) -> Da
 
 
 def merged_by_text(texts: DataFrame, profile: TextProfile) -> DataFrame:
-    return K.merge_keywords(tfidf_by_text(texts, profile), textrank_by_text(texts, profile),
-                            adjacency_by_text(texts, profile), id_col=TEXT)
+    """The three ranked lists merged; texts and tokens are materialised once
+    because all three extractors read them."""
+    texts = cut_lineage(texts)
+    tokens = cut_lineage(text_tokens(texts, profile))
+    tfidf = K.tfidf_keywords(tokens, profile.idf, profile.default_idf, profile.stopwords, 3, TEXT)
+    ranked = K.textrank(K.cooccurrence_graph(tokens, profile.stopwords, profile.tags, 5, TEXT),
+                        TEXT, 3)
+    return K.merge_keywords(tfidf, ranked, adjacency_by_text(texts, profile), id_col=TEXT)
 
 
 def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True) -> DataFrame:
@@ -168,7 +174,7 @@ def entry_terms(entries: DataFrame, profile: TextProfile) -> DataFrame:
 
 
 def index_entries(entries: DataFrame, profile: TextProfile) -> KnowledgeIndex:
-    postings, stats = S.build_index(entry_terms(entries, profile), entries)
+    postings, stats = S.build_index(cut_lineage(entry_terms(entries, profile)), entries)
     return KnowledgeIndex(entries, postings, stats)
 
 

@@ -91,8 +91,14 @@ def _lexicon_only_profile(spark: SparkSession, base: str) -> HanProfile:
 
 
 def load_clean(spark: SparkSession, base: str) -> tuple[DataFrame, HanProfile]:
+    """The clean corpus, materialised once in the shared folder, and its profile.
+
+    Every topic statistic reads the clean tokens several times (vocabulary,
+    counts, totals); checkpointing them keeps segmentation to one pass and
+    lets a lost executor's work restart from the written tokens.
+    """
     profile = HanProfile.load(spark, base)
-    return clean_corpus(load_corpus(spark, base), profile), profile
+    return cut_lineage(clean_corpus(load_corpus(spark, base), profile)), profile
 
 
 def clean_corpus_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -216,7 +222,6 @@ def rank_by_score(spark: SparkSession, base: str, formula: str = "documented") -
 def formula_overlap(spark: SparkSession, base: str, size: int = DICTIONARY_STOP) -> DataFrame:
     """How many of the top ``size`` terms the three score formulas share."""
     clean, profile = load_clean(spark, base)
-    clean = cut_lineage(clean)
     counts = cut_lineage(T.document_frequency(clean, noun_candidates(clean, profile)))
     stats = T.corpus_stats(clean)
     slices = {f: T.select_dictionary(T.score_terms(counts, stats, f), 0, size)
@@ -326,7 +331,6 @@ def sparse_counts(clean: DataFrame, dictionary: DataFrame) -> DataFrame:
 def document_term_counts(spark: SparkSession, base: str, start: int = DICTIONARY_START,
                          stop: int = DICTIONARY_STOP) -> DataFrame:
     clean, profile = load_clean(spark, base)
-    clean = cut_lineage(clean)
     dictionary = T.select_dictionary(scored_candidates(clean, profile), start, stop)
     return sparse_counts(clean, dictionary)
 
@@ -361,7 +365,6 @@ def export_matrix(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """
     out_dir = out_dir or new_run_dir(spark, "export_matrix")
     clean, profile = load_clean(spark, base)
-    clean = cut_lineage(clean)
     write_dictionary(T.select_dictionary(scored_candidates(clean, profile), DICTIONARY_START, DICTIONARY_STOP),
                      f"{out_dir}/dictionary")
     dictionary = read_dictionary(spark, f"{out_dir}/dictionary")
@@ -380,7 +383,6 @@ def prepare_topics(spark: SparkSession, base: str, start: int = DICTIONARY_START
     """
     out_dir = out_dir or new_run_dir(spark, "prepare_topics")
     clean, profile = load_clean(spark, base)
-    clean = cut_lineage(clean)
     io.write_tokens(clean, f"{out_dir}/tokens")
     io.write_lines(T.vocabulary(clean), "term", f"{out_dir}/vocabulary")
     counts = cut_lineage(T.document_frequency(clean, noun_candidates(clean, profile)))
@@ -420,7 +422,6 @@ def describe_topics(model, dictionary: DataFrame, n: int = 10) -> DataFrame:
 
 def topic_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     clean, profile = load_clean(spark, base)
-    clean = cut_lineage(clean)
     dictionary = cut_lineage(T.select_dictionary(scored_candidates(clean, profile), DICTIONARY_START, DICTIONARY_STOP))
     return cut_lineage(vectorize(clean, dictionary)), dictionary
 
