@@ -31,9 +31,16 @@ ROUNDS = 100
 TEXTRANK_TAGS = ("n", "ns", "vn", "v")
 
 
+# Scores are ordered after rounding to this many decimals, so that vertices
+# with mathematically equal scores tie and are settled by term, whatever the
+# floating-point summation order.
+RANK_PLACES = 12
+
+
 def top_k(scored: DataFrame, id_col: str, score: str, k: int) -> DataFrame:
     """Rows ``rank 0..k-1`` per id: highest score first, ties to term."""
-    w = Window.partitionBy(id_col).orderBy(F.col(score).desc(), F.col("term").asc())
+    w = Window.partitionBy(id_col).orderBy(F.round(F.col(score), RANK_PLACES).desc(),
+                                           F.col("term").asc())
     return (scored.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
             .where(F.col("rank") < k))
 

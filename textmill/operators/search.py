@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from textmill.functions.text import IS_HAN
 from textmill.session import broadcast_if_small
 
+# Scores are ordered after rounding, so equal sums added in another order tie.
+RANK_PLACES = 12
 K1 = 1.2
 B = 0.75
 MAX_SIDE_ROWS = 5_000_000
@@ -118,7 +120,8 @@ def top_hits(scores: DataFrame, entries: DataFrame, k: int = 1,
              qid: str = "question_id") -> DataFrame:
     """Best ``k`` entries per question (ties to the smaller entry_id) with
     their stored fields; ``rank`` from 0."""
-    w = Window.partitionBy(qid).orderBy(F.col("score").desc(), F.col("entry_id").asc())
+    w = Window.partitionBy(qid).orderBy(F.round("score", RANK_PLACES).desc(),
+                                        F.col("entry_id").asc())
     best = (scores.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
             .where(F.col("rank") < k))
     return best.join(entries, "entry_id").select(qid, "rank", "entry_id", "score", "title",
