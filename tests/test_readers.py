@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from textmill.sources.knowledge_base import read_knowledge_base
 from textmill.sources.records import read_corpus
@@ -55,4 +54,3 @@ def test_knowledge_base_decoding(spark):
     got = {r["entry_id"]: (r["title"], r["path"], r["content"])
            for r in read_knowledge_base(kb).collect()}
     assert got == {1: ("line1", "/a", "问:答"), 2: ("line2", "/a", " a:b\r"), 3: ("line3", "/a", "")}
-    assert F is not None

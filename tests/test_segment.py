@@ -94,3 +94,23 @@ def test_segmentation_does_not_shuffle_after_grouping(spark):
     plan = segment_runs(grouped, lex)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(doc_id") == 1
     assert "CartesianProduct" not in plan
+
+
+def test_missing_single_characters_take_frequency_one():
+    words = {"甲乙": 5, "乙": 50}
+    total = 100
+    s, ln, lp = [], [], []
+    for i, length, piece in [(0, 2, "甲乙"), (1, 1, "乙")]:
+        s.append(i)
+        ln.append(length)
+        lp.append(math.log(words[piece]) - math.log(total))
+    implied = best_split("甲乙丙", s, ln, lp, -math.log(total))
+    full = best_split("甲乙丙", *candidates("甲乙丙", words, total, 2))
+    assert implied == full == brute_force("甲乙丙", words, total)
+
+
+def test_runs_without_any_lexicon_word_stay(spark):
+    lex = prepare_lexicon(read_lexicon(lexicon_df(spark)))
+    docs = spark.createDataFrame([(1, "甲乙，丙"), (2, "丁游戏")], "doc_id long, text string")
+    got = {r["doc_id"]: r["tokens"] for r in segment_runs(docs, lex).collect()}
+    assert got == {1: ["甲", "乙", "丙"], 2: ["丁", "游戏"]}

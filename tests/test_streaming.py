@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from textmill.plans import qa
 from textmill.streaming import questions as stream
@@ -70,4 +69,3 @@ def test_keyword_stream_one_row_per_question(spark, scratch, setup):
     assert sorted(ids) == [10, 11, 12, 13]
     kw = {r["question_id"]: r["keywords"] for r in got.collect()}
     assert kw[13] == [] and set(kw[10]) == {"panda", "food"}
-    assert F is not None

@@ -2,7 +2,6 @@
 dictionary slices and the count matrix."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.test_segment import LEXICON
 from textmill.operators import terms as T
@@ -104,4 +103,3 @@ def test_plan_has_no_cartesian_product_or_python_udf(fixture):
     plan = scored_candidates(clean, profile)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
-    assert F is not None

@@ -73,11 +73,13 @@ def prepare_lexicon(lexicon: DataFrame) -> SegmentLexicon:
 MAX_WORD_LEN = 64
 
 
-def best_split(run: str, starts, lengths, logps) -> list[str]:
+def best_split(run: str, starts, lengths, logps, single_logp: float | None = None) -> list[str]:
     """Most probable split of ``run`` given its candidate pieces.
 
     Candidates are parallel sequences of start offset, length and log
-    probability (every position has at least its single character). The
+    probability of the lexicon words found in the run. A position without a
+    one-character candidate gets its character with ``single_logp`` (the log
+    probability of frequency 1), or 0 when that is not given. The
     programme runs right to left: the best value of a suffix is the largest
     ``logp + best(rest)``, equal values going to the longer piece, and the
     chosen pieces are then read from position 0. This is the per-run helper
@@ -87,16 +89,20 @@ def best_split(run: str, starts, lengths, logps) -> list[str]:
     if run is None:
         return []
     n = len(run)
-    if starts is None or len(starts) == 0:
+    if single_logp is None and (starts is None or len(starts) == 0):
         return [run] if n else []
+    fallback = [(1, 0.0 if single_logp is None else float(single_logp))]
     by_start: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-    for i, length, lp in zip(starts, lengths, logps):
+    for i, length, lp in zip(starts if starts is not None else [], lengths, logps):
         by_start[int(i)].append((int(length), float(lp)))
+    for i in range(n):
+        if not any(length == 1 for length, _ in by_start[i]):
+            by_start[i].extend(fallback)
     value = [0.0] * (n + 1)
     choice = [1] * (n + 1)
     for i in range(n - 1, -1, -1):
         best_v, best_l = None, 1
-        for length, lp in by_start[i] or [(1, 0.0)]:
+        for length, lp in by_start[i]:
             v = lp + value[i + length]
             if best_v is None or v > best_v or (v == best_v and length > best_l):
                 best_v, best_l = v, length
@@ -109,14 +115,14 @@ def best_split(run: str, starts, lengths, logps) -> list[str]:
 
 
 def _segment_batch(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths: pd.Series,
-                   logps: pd.Series) -> pd.Series:
+                   logps: pd.Series, single: pd.Series) -> pd.Series:
     out = []
-    for rs, hs, ss, ls, ps in zip(runs, han, starts, lengths, logps):
+    for rs, hs, ss, ls, ps, one in zip(runs, han, starts, lengths, logps, single):
         tokens: list[str] = []
         for run, is_han, s, ln, lp in zip(rs, hs, ss, ls, ps):
             if run is None:
                 continue
-            tokens.extend(best_split(run, s, ln, lp) if is_han else [run])
+            tokens.extend(best_split(run, s, ln, lp, one) if is_han else [run])
         out.append(tokens)
     return pd.Series(out)
 
@@ -130,9 +136,11 @@ def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) ->
     """``keys + [run, is_han, c]``: the matched pieces of every run.
 
     ``ci``, ``cl`` and ``cp`` are parallel arrays of the start offset,
-    length and log probability of each piece that is a lexicon word or a
-    single character; non-Han and null runs get empty arrays. Primitive
-    arrays keep the per-text rows compact. Grouping is by ``keys`` only, so when the
+    length and log probability of each piece that is a lexicon word; single
+    characters missing from the lexicon are implied (frequency 1) and not
+    materialised; one placeholder row per run keeps runs without any match.
+    Non-Han and null runs get empty arrays. Primitive arrays
+    keep the per-text rows compact. Grouping is by ``keys`` only, so when the
     first key is the partitioning key no shuffle is needed.
     """
     n = F.length("run")
@@ -148,12 +156,12 @@ def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) ->
                         .otherwise(no_starts)).alias("L"))
     cands = cands.withColumn("piece", F.substring(F.col("run"), F.col("i") + 1, F.col("L")))
     matched = (cands.join(lex.words, cands["piece"] == lex.words["word"], "left")
-               .where(F.col("i").isNull() | (F.col("L") == 1) | F.col("word").isNotNull())
-               .select(*keys, "run", "is_han", "i", "L",
-                       F.coalesce(F.col("logp"), F.lit(-lex.ln_total)).alias("logp")))
+               .where(F.col("word").isNotNull() | F.col("i").isNull()
+                      | ((F.col("i") == 0) & (F.col("L") == 1)))
+               .select(*keys, "run", "is_han", "i", "L", "logp"))
     return (matched.groupBy(*keys, "run", "is_han")
-            .agg(F.collect_list("i").alias("ci"), F.collect_list("L").alias("cl"),
-                 F.collect_list(F.when(F.col("i").isNotNull(), F.col("logp"))).alias("cp")))
+            .agg(*[F.collect_list(F.when(F.col("logp").isNotNull(), F.col(c))).alias(name)
+                   for c, name in (("i", "ci"), ("L", "cl"), ("logp", "cp"))]))
 
 
 def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] = "doc_id",
@@ -174,5 +182,5 @@ def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] =
                .agg(F.sort_array(F.collect_list(
                    F.struct("pos", "run", "is_han", "ci", "cl", "cp"))).alias("r")))
     tokens = _segment_udf(F.col("r.run"), F.col("r.is_han"), F.col("r.ci"), F.col("r.cl"),
-                          F.col("r.cp"))
+                          F.col("r.cp"), F.lit(-lex.ln_total))
     return per_doc.select(*keys, tokens.alias("tokens"))

@@ -21,8 +21,9 @@ def document_keywords_tfidf(clean: DataFrame, k: int = 3) -> DataFrame:
     n = clean.agg(F.count(F.lit(1)).alias("N"))
     idf = stats.crossJoin(F.broadcast(n)).select(
         "term", F.log(F.col("N") / F.col("df")).alias("idf"))
-    unused = clean.sparkSession.createDataFrame([(0.0,)], "median_idf double")
-    return K.tfidf_keywords(clean.select("doc_id", "tokens"), idf, unused, [], k, "doc_id")
+    # Every corpus term has an IDF, so the fallback value is never used.
+    no_fallback = clean.sparkSession.createDataFrame([(0.0,)], "median_idf double")
+    return K.tfidf_keywords(clean.select("doc_id", "tokens"), idf, no_fallback, [], k, "doc_id")
 
 
 def corpus_keywords_tfidf(spark: SparkSession, base: str, k: int = 3) -> DataFrame:

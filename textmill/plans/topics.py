@@ -510,6 +510,11 @@ def tagged_candidates(clean: DataFrame, tags: DataFrame, allowed=T.NOUN_TAGS) ->
 
 def dictionary_from_tokens(clean: DataFrame, tags: DataFrame, start: int = DICTIONARY_START,
                            stop: int = DICTIONARY_STOP, formula: str = "documented") -> DataFrame:
-    """The topic dictionary of any clean corpus ``doc_id, tokens`` and tag table."""
+    """The topic dictionary of any clean corpus ``doc_id, tokens`` and tag table.
+
+    The clean corpus is materialised once; vocabulary, counts and totals all
+    read it.
+    """
+    clean = cut_lineage(clean)
     counts = T.document_frequency(clean, tagged_candidates(clean, tags))
     return T.select_dictionary(T.score_terms(counts, T.corpus_stats(clean), formula), start, stop)
