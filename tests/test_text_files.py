@@ -50,3 +50,17 @@ def test_tokens_round_trip(spark, scratch):
     io.write_tokens(docs, f"{scratch}/tokens")
     got = sorted(r["tokens"] for r in io.read_tokens(spark, f"{scratch}/tokens").collect())
     assert got == [["x"], ["甲乙", "丙丁"]]
+
+
+def test_corpus_and_knowledge_base_text_import(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/raw", exist_ok=True)
+    # Made-up knowledge-base lines: one ends in CR, one has an invalid byte.
+    with open(f"{scratch}/raw/kb.txt", "wb") as fh:
+        fh.write("问:答\r\n".encode() + b"x:\xffy\n" + "末行".encode())
+    from textmill.sources.knowledge_base import read_knowledge_base
+    kb = read_knowledge_base(io.read_kb_lines(spark, f"{scratch}/raw/kb.txt"))
+    got = {r["entry_id"]: r["content"] for r in kb.collect()}
+    assert got == {1: "问:答\r", 2: "x:y", 3: "末行"}
+    docs = {r["doc_id"]: r["text"] for r in io.read_corpus_lines(spark, f"{scratch}/raw/kb.txt").collect()}
+    assert sorted(docs) == [0, 1, 2] and docs[0] == "问:答\r"

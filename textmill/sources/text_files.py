@@ -49,14 +49,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Lines with their zero-based position over all files in name order.
 
     Each input split is read by one task in order, so a line's rank inside
     its split is its row index there; a small table of per-split counts,
     ordered by file name and split start, gives each split's offset.
     """
-    base = (spark.read.text(path)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    base = (reader.text(path)
             .select(F.col("value").alias("line"),
                     F.col("_metadata.file_path").alias("_file"),
                     F.col("_metadata.file_block_start").alias("_block"),
@@ -94,3 +95,23 @@ def split_term_value(line: Column) -> tuple[Column, Column]:
     value = F.regexp_extract(line, r" ([^ ]*)$", 1)
     term = F.regexp_extract(line, r"^(.*) [^ ]*$", 1)
     return term, value
+
+
+def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A one-document-per-line text corpus as ``doc_id, text``.
+
+    ``doc_id`` is the zero-based line number over all files in name order;
+    lines are split on LF only, so a CR stays in the text.
+    """
+    return _numbered(spark, path).select(F.col("line_no").alias("doc_id"), F.col("line").alias("text"))
+
+
+def read_kb_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A knowledge-base text file as ``line_id, raw``: line numbers from 1 and
+    the undecoded bytes of each line without its LF."""
+    return _numbered(spark, path).select((F.col("line_no") + 1).alias("line_id"),
+                                         F.col("line").cast("binary").alias("raw"))
+
+
+def _numbered(spark: SparkSession, path: str) -> DataFrame:
+    return read_numbered_lines(spark, path, line_sep="\n")
