@@ -32,6 +32,8 @@ from textmill.sources.tables import read_table
 from textmill.sources.wordlists import median_idf, read_lexicon, read_stopwords
 
 TEXT = "qtext"
+
+
 def _empty():
     return F.array().cast("array<string>")
 
