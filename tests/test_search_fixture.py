@@ -50,3 +50,13 @@ def test_answer_fields(spark):
                                "content string")
     got = [r[0] for r in df.select(answer_fields(F.col("content"))).collect()]
     assert got == [["ef gh", "ij"], ["", "c"], [], [], ["b\r"]]
+
+
+def test_han_sub_words_follow_their_word(spark):
+    tokens = spark.createDataFrame([(1, ["研究生命", "研究生", "AB", "x", "的"])],
+                                   "entry_id long, tokens array<string>")
+    lexicon = spark.createDataFrame([("研究",), ("研究生",), ("生命",), ("究生",)], "word string")
+    got = [r["term"] for r in S.search_terms(tokens, ["entry_id"], ["的"], lexicon)
+           .orderBy("pos").collect()]
+    assert got == ["研究生命", "研究", "究生", "生命", "研究生",
+                   "研究生", "研究", "究生", "研究生", "ab"]
