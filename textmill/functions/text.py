@@ -22,6 +22,25 @@ ASCII_ALNUM_ONLY = r"^[A-Za-z0-9]+$"
 EDGE_WHITESPACE = r"(?U)^\s+|\s+\z"
 # Sentence ends for the adjacency keyword extractor, plus line breaks.
 SENTENCE_BREAK = r"[?!;？！。；…\r\n]+"
+# Runs plus sentence breaks as runs of their own, so one tokenisation serves
+# both whole-text and per-sentence keyword extraction.
+RUN_OR_BREAK_PATTERN = f"({HAN_RUN}|{OTHER_RUN}|{SENTENCE_BREAK})"
+WORD_OR_BREAK_PATTERN = f"([\\p{{L}}\\p{{N}}]+|{SENTENCE_BREAK})"
+IS_BREAK = f"^{SENTENCE_BREAK}$"
+
+
+def drop_breaks(tokens: Column) -> Column:
+    """Tokens without the sentence-break runs."""
+    return F.filter(tokens, lambda t: ~t.rlike(IS_BREAK))
+
+
+def split_at_breaks(tokens: Column) -> Column:
+    """Array of per-sentence token arrays; breaks separate sentences."""
+    joined = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(IS_BREAK), F.lit("\u0002"))
+                                      .otherwise(t)), "\u0001")
+    sentences = F.split(joined, "\u0001?\u0002(\u0001\u0002)*\u0001?", -1)
+    return F.transform(sentences, lambda s: F.filter(F.split(s, "\u0001", -1),
+                                                     lambda t: F.length(t) > 0))
 
 
 def strip_unicode_ws(col: Column) -> Column:

@@ -165,17 +165,19 @@ def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) ->
 
 
 def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", pattern: str = RUN_PATTERN) -> DataFrame:
     """``(id..., tokens)`` for every row: segmented Han runs and whole non-Han
     runs, in text order. Rows without runs get an empty array. ``id_col`` may
-    name several key columns.
+    name several key columns. ``pattern`` may add further kinds of runs
+    (kept whole), such as sentence breaks.
 
     The runs of a text are gathered back into its row before the dynamic
     programme runs, so the Python step is the last one and no regrouping
     (and no shuffle) follows it.
     """
     keys = [id_col] if isinstance(id_col, str) else list(id_col)
-    run_rows = (docs.select(*keys, F.posexplode_outer(runs(F.col(text_col))).alias("pos", "run"))
+    run_rows = (docs.select(*keys, F.posexplode_outer(runs(F.col(text_col), pattern))
+                            .alias("pos", "run"))
                 .withColumn("is_han", F.col("run").rlike(IS_HAN)))
     per_run = run_candidates(run_rows, lex, [*keys, "pos"])
     per_doc = (per_run.groupBy(*keys)

@@ -20,7 +20,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.functions.text import SENTENCE_BREAK, WORD_PATTERN, runs
+from textmill.functions.text import (RUN_OR_BREAK_PATTERN, RUN_PATTERN, WORD_OR_BREAK_PATTERN,
+                                     WORD_PATTERN, drop_breaks, runs, split_at_breaks)
 from textmill.operators import keywords as K
 from textmill.operators import search as S
 from textmill.operators.clean import stopword_list
@@ -42,17 +43,20 @@ def _empty():
 class TextProfile:
     """How texts become tokens, and the word lists of keyword extraction.
 
-    ``tokenize(df, keys, text_col)`` returns ``keys + [tokens]``. ``tags``
+    ``tokenize(df, keys, text_col, pattern)`` returns ``keys + [tokens]``;
+    ``break_pattern`` is the run pattern that also keeps sentence breaks as
+    tokens, so one tokenisation serves whole texts and sentences. ``tags``
     (``word, tag``) restricts TextRank candidates, ``None`` accepts all;
     ``subwords`` (``word``) adds lexicon sub-words to search terms.
     """
 
-    tokenize: Callable[[DataFrame, list[str], str], DataFrame]
+    tokenize: Callable[..., DataFrame]
     stopwords: list[str]
     idf: DataFrame
     default_idf: DataFrame
     tags: DataFrame | None = None
     subwords: DataFrame | None = None
+    break_pattern: str = WORD_OR_BREAK_PATTERN
 
 
 def han_profile(lexicon: DataFrame, stopword_lines: DataFrame,
@@ -61,17 +65,20 @@ def han_profile(lexicon: DataFrame, stopword_lines: DataFrame,
     lex = read_lexicon(lexicon)
     seg: SegmentLexicon = prepare_lexicon(lex)
     return TextProfile(
-        tokenize=lambda df, keys, col: segment_runs(df, seg, keys, col),
+        tokenize=lambda df, keys, col, pattern=RUN_PATTERN: segment_runs(df, seg, keys, col,
+                                                                         pattern),
         stopwords=stopword_list(read_stopwords(stopword_lines)),
         idf=background_idf.select("term", "idf"),
         default_idf=median_idf(background_idf),
         tags=lex.select("word", "tag"),
-        subwords=lex.select("word"))
+        subwords=lex.select("word"),
+        break_pattern=RUN_OR_BREAK_PATTERN)
 
 
-def latin_tokenize(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+def latin_tokenize(df: DataFrame, keys: list[str], col: str,
+                   pattern: str = WORD_PATTERN) -> DataFrame:
     """Letter-and-digit runs, lower-cased, no segmentation."""
-    return df.select(*keys, F.transform(runs(F.col(col), WORD_PATTERN),
+    return df.select(*keys, F.transform(runs(F.col(col), pattern),
                                         lambda t: F.lower(t)).alias("tokens"))
 
 
@@ -98,14 +105,26 @@ def question_texts(questions: DataFrame) -> DataFrame:
     return questions.select(F.col("question").alias(TEXT)).where(F.col(TEXT).isNotNull()).distinct()
 
 
-def text_tokens(texts: DataFrame, profile: TextProfile) -> DataFrame:
-    return profile.tokenize(texts, [TEXT], TEXT)
+def tokens_with_breaks(texts: DataFrame, profile: TextProfile) -> DataFrame:
+    """One tokenisation per text that keeps sentence breaks as tokens.
+
+    Breaks are never letters or digits, so they only separate runs: the
+    tokens of a sentence are exactly the tokens between two breaks.
+    """
+    return profile.tokenize(texts, [TEXT], TEXT, profile.break_pattern)
+
+
+def text_tokens(texts: DataFrame, profile: TextProfile, with_breaks: DataFrame | None = None
+                ) -> DataFrame:
+    both = tokens_with_breaks(texts, profile) if with_breaks is None else with_breaks
+    return both.select(TEXT, drop_breaks(F.col("tokens")).alias("tokens"))
 
 
-def sentence_tokens(texts: DataFrame, profile: TextProfile) -> DataFrame:
-    sentences = texts.select(TEXT, F.posexplode(F.split(TEXT, SENTENCE_BREAK, -1))
-                             .alias("sent", "stext"))
-    return profile.tokenize(sentences, [TEXT, "sent"], "stext")
+def sentence_tokens(texts: DataFrame, profile: TextProfile,
+                    with_breaks: DataFrame | None = None) -> DataFrame:
+    """``qtext, sent, tokens``: the tokens of each sentence of each text."""
+    both = tokens_with_breaks(texts, profile) if with_breaks is None else with_breaks
+    return both.select(TEXT, F.posexplode(split_at_breaks(F.col("tokens"))).alias("sent", "tokens"))
 
 
 def tfidf_by_text(texts: DataFrame, profile: TextProfile, k: int = 3) -> DataFrame:
@@ -130,12 +149,14 @@ def adjacency_by_text(texts: DataFrame, profile: TextProfile, k: int = 20) -> Da
 def merged_by_text(texts: DataFrame, profile: TextProfile) -> DataFrame:
     """The three ranked lists merged; texts and tokens are materialised once
     because all three extractors read them."""
-    texts = cut_lineage(texts)
-    tokens = cut_lineage(text_tokens(texts, profile))
+    both = cut_lineage(tokens_with_breaks(texts, profile))
+    tokens = text_tokens(texts, profile, both)
     tfidf = K.tfidf_keywords(tokens, profile.idf, profile.default_idf, profile.stopwords, 3, TEXT)
     ranked = K.textrank(K.cooccurrence_graph(tokens, profile.stopwords, profile.tags, 5, TEXT),
                         TEXT, 3)
-    return K.merge_keywords(tfidf, ranked, adjacency_by_text(texts, profile), id_col=TEXT)
+    adjacency = K.adjacency_keywords(sentence_tokens(texts, profile, both), profile.stopwords,
+                                     20, TEXT)
+    return K.merge_keywords(tfidf, ranked, adjacency, id_col=TEXT)
 
 
 def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True) -> DataFrame:
