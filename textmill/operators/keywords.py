@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.operators.clean import remove_stopwords
-from textmill.session import broadcast_if_small
+from textmill.session import broadcast_if_small, ship_by_value
 
 DAMPING = 0.85
 # Largest fixed-size side table (IDF, tags) shipped to every task.
@@ -142,6 +142,7 @@ def _rank_batch(src: pd.Series, dst: pd.Series, weight: pd.Series, degree: pd.Se
 
 def _rank_udf(*cols):
     # Built on first use: worker processes import this module without a session.
+    ship_by_value(__name__)
     return F.pandas_udf(_rank_batch, "terms array<string>, scores array<double>")(*cols)
 
 

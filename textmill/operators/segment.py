@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import IS_HAN, RUN_PATTERN, runs
-from textmill.session import broadcast_if_small
+from textmill.session import broadcast_if_small, ship_by_value
 
 # Largest lexicon accepted for broadcasting to every task.
 MAX_LEXICON_ROWS = 5_000_000
@@ -129,6 +129,7 @@ def _segment_batch(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths:
 
 def _segment_udf(*cols):
     # Built on first use: worker processes import this module without a session.
+    ship_by_value(__name__)
     return F.pandas_udf(_segment_batch, "array<string>")(*cols)
 
 

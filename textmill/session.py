@@ -96,3 +96,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value for Python workers.
+
+    Arrow-batched helpers then reach executors that do not have this
+    package installed, without shipping files by hand.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    if module_name not in _SHIPPED:
+        cloudpickle.register_pickle_by_value(module)
+        _SHIPPED.add(module_name)
+
+
+_SHIPPED: set[str] = set()
