@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.session import broadcast_if_small
+from textmill.session import broadcast_if_small, cut_lineage
 
 NOUN_TAGS = ("n", "ni", "nz")
 FORMULAS = ("documented", "smoothed", "squared")
@@ -120,7 +120,9 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     small table of per-partition counts (one row per partition) gives every
     partition its offset.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Row ids are materialised once, so the per-partition counts and the
+    # numbered rows see the same partitions even if the sort is re-planned.
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = (F.col("_mid") / F.lit(1 << 33)).cast("long")
     counts = (sorted_df.groupBy(part.alias("_pid"))
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
