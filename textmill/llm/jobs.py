@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import decontamination, mixing, quality, sharding, simhash, toxicity
+from textmill.llm import (decontamination, language_model, mixing, personal_data, quality, secrets, sharding,
+                          simhash, toxicity)
 from textmill.session import cut_lineage
 from textmill.sources.tables import read_table
 
@@ -57,6 +58,16 @@ def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("copies") * F.col("words")).cast("long").alias("taken"))
 
 
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Model and unigram scores of every document; a seventh of them is held out from training."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = toxicity.by_id_hash("doc_id", 7, 2)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("lm.base").alias("base_score"), "lm.score")
+
+
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of every document; a quarter of the labels is held out from learning."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
@@ -80,3 +91,37 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        (~quality.passes(quality.BASE_POLICY)).alias("base_failed"),
                        quality.passes(quality.WEB_POLICY).alias("kept"), "failed_rules")
+
+
+def _listed(spans, kinds: tuple[str, ...]):
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(F.array(*map(F.lit, kinds)), s["kind"] + 1), s["start"], s["end"])), ",")
+
+
+def _of_kind(spans, kind: int):
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
+def _numbers(spans, kinds: tuple[str, ...]) -> list:
+    return [F.size(_of_kind(spans, k)).cast("long").alias(f"n_{name}") for k, name in enumerate(kinds)]
+
+
+def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the fixed patterns, and all spans."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), personal_data.train(docs)).alias("s"))
+    base = found.select("doc_id", "s", F.filter("s", lambda s: s["base"]).alias("b"))
+    return base.select("doc_id", *_numbers(F.col("b"), personal_data.KINDS),
+                       F.sha2(_listed(F.col("b"), personal_data.KINDS), 256).alias("base_sha256"),
+                       _listed(F.col("s"), personal_data.KINDS).alias("spans"))
+
+
+def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the plain kinds, and all spans."""
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", secrets.find_secrets(F.col("text")).alias("s"))
+    base = found.select("doc_id", "s", F.filter("s", lambda s: s["kind"] < 3).alias("b"))
+    return base.select("doc_id", *_numbers(F.col("b"), secrets.KINDS[:3]),
+                       F.sha2(_listed(F.col("b"), secrets.KINDS), 256).alias("base_sha256"),
+                       _listed(F.col("s"), secrets.KINDS).alias("spans"))

@@ -113,6 +113,8 @@ def _round_fractions(units: DataFrame, levels: int, seed: int) -> DataFrame:
     left = units.select(
         "id", "source", F.col("size").cast("double").alias("size"), "x", F.floor(F.log2("size")).alias("class"),
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << (FAN_BITS * (levels - 1)))).alias("place"))
+    # Without this the groups would stay where a join by source put them, a hot source in one task.
+    left = left.repartition("source", "class", "place")
     decided = []
     none = lambda m: F.transform(F.slice(m, 1, 0), lambda e: F.struct(e["id"].alias("id"), F.lit(0).alias("extra")))
     for level in range(levels):
