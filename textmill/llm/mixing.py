@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.batches import let
-from textmill.session import cut_lineage
+from textmill.session import broadcast_if_small, cut_lineage
 
 # Groups have about 2**FAN_BITS members.
 FAN_BITS = 6
@@ -153,9 +153,10 @@ def plan_copies(units: DataFrame, max_copies: int = 3, weight=cyclic_weight, see
     reruns agree.
     """
     units = cut_lineage(units.groupBy("id", "source").agg(F.sum("size").alias("size")))
-    targets = cut_lineage(source_targets(
-        units.groupBy("source").agg(F.sum("size").alias("source_size")), max_copies, weight)).select(
-        F.col("source").alias("s"), "source_size", "target")
+    # One row for each source, sent to all tasks so that a hot source stays spread over them.
+    targets = broadcast_if_small(cut_lineage(source_targets(
+        units.groupBy("source").agg(F.sum("size").alias("source_size")), max_copies, weight).select(
+        F.col("source").alias("s"), "source_size", "target")))
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     known = units.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
     large = F.col("size") * 1000 > F.col("source_size")
@@ -165,7 +166,7 @@ def plan_copies(units: DataFrame, max_copies: int = 3, weight=cyclic_weight, see
         F.col("target") - F.coalesce("taken", F.lit(0)), F.col("source_size") - F.coalesce("held", F.lit(0))),
         F.lit(0.0)), F.lit(float(max_copies))).alias("p"))
     levels = max(1, math.ceil(math.log2(max(units.count(), 2)) / FAN_BITS))
-    small = _copies(known.where(~large).join(cut_lineage(rest), F.col("source").eqNullSafe(F.col("s"))).drop("s"), levels, seed)
+    small = _copies(known.where(~large).join(broadcast_if_small(cut_lineage(rest)), F.col("source").eqNullSafe(F.col("s"))).drop("s"), levels, seed)
     return first.unionAll(small).select("id", "source", "source_size", "target", "copies")
 
 
