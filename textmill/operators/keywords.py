@@ -60,7 +60,7 @@ def tfidf_keywords(texts: DataFrame, idf: DataFrame, default_idf: DataFrame,
                 .where(F.size("c") > 0))
     counts = (per_text.select(id_col, F.size("c").alias("n"), F.explode("c").alias("term"))
               .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("n").alias("n")))
-    table = broadcast_if_small(idf.select("term", F.col("idf").alias("_idf")), MAX_IDF_ROWS)
+    table = broadcast_if_small(idf.select("term", F.col("idf").alias("_idf")))
     scored = (counts.crossJoin(F.broadcast(default_idf.select("median_idf")))
               .join(table, "term", "left")
               .select(id_col, "term",
@@ -84,7 +84,7 @@ def cooccurrence_graph(texts: DataFrame, stopwords: list[str], tags: DataFrame |
         cand = cand.join(F.broadcast(stop_df), "term", "left_anti")
     if tags is not None:
         ok = tags.where(F.col("tag").isin(list(allowed))).select(F.col("word").alias("term"))
-        cand = cand.join(broadcast_if_small(ok, MAX_IDF_ROWS), "term", "left_semi")
+        cand = cand.join(broadcast_if_small(ok), "term", "left_semi")
     # Offsets 1..span-1 after each candidate position, looked up in the array.
     flagged = (cand.groupBy(id_col)
                .agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("m")))

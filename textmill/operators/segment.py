@@ -66,7 +66,7 @@ def prepare_lexicon(lexicon: DataFrame) -> SegmentLexicon:
     max_len = int(stats["max_len"] or 1)
     if max_len > MAX_WORD_LEN:
         raise ValueError(f"lexicon words longer than {MAX_WORD_LEN} characters are not supported")
-    return SegmentLexicon(broadcast_if_small(words, MAX_LEXICON_ROWS), ln_total, max_len)
+    return SegmentLexicon(broadcast_if_small(words), ln_total, max_len)
 
 
 # Piece lengths beyond this are rejected when preparing the lexicon.

@@ -68,7 +68,7 @@ def document_frequency(clean: DataFrame, terms: DataFrame,
 
 def tag_vocabulary(vocab: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tag each term out of context with its lexicon tag, else ``x``."""
-    tags = broadcast_if_small(lexicon.select("word", "tag"), MAX_LEXICON_ROWS)
+    tags = broadcast_if_small(lexicon.select("word", "tag"))
     return (vocab.join(tags, vocab["term"] == tags["word"], "left")
             .select("term", F.coalesce("tag", F.lit("x")).alias("tag")))
 

@@ -88,14 +88,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
+# A table up to this size, in bytes of its rows as text, is sent to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
-    The count is one cheap job over a small side table. Larger inputs are
-    returned unchanged, so the planner falls back to a shuffle join.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its rows take at most ``max_bytes``.
+
+    Measuring is one job over a small side table. Larger inputs are returned
+    unchanged, so the planner falls back to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def ship_by_value(module_name: str) -> None:
