@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -209,7 +210,7 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     buckets = max(12, -(-size // BUCKET_BYTES))
-    folder, frequent = new_run_dir(spark, "language-model"), frequent_words(docs, text_col)
+    folder, frequent = urlparse(new_run_dir(spark, "language-model")).path, frequent_words(docs, text_col)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -265,6 +266,8 @@ def train(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     rows = parts.groupBy("bucket").applyInPandas(merge_words, "bucket long, sums array<long>").collect()
     model = LanguageModel(folder, buckets, frequent)
     found = [np.array(r["sums"]) for r in rows if r["bucket"] >= 0]
+    if found and not os.path.isdir(folder):
+        raise ValueError(f"{folder} is not shared: the files that workers wrote there cannot be seen from here")
     if found:
         model.tokens, model.words, model.types, model.texts, many, *seen = (int(x) for x in sum(found))
         model.pair_discounts = discounts(next(r["sums"] for r in rows if r["bucket"] < 0))
