@@ -13,11 +13,14 @@ T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
 def question_rows():
-    # Made-up questions: a redelivered copy in a later file, a late row, a null text.
+    # Made-up questions: redelivered copies in later files, one of them days
+    # later, rows that arrive long before others of an earlier file, a null text.
     q = [(10, 1, T0, T0, "panda food?"), (11, 1, T0, T0 + dt.timedelta(seconds=5), "tiger deer"),
          (12, 2, T0 - dt.timedelta(days=2), T0 + dt.timedelta(seconds=9), "unknown words"),
          (13, 2, T0, T0 + dt.timedelta(seconds=20), None)]
-    return [q[:2], q[2:] + [q[0]]]
+    late = (14, 3, T0, T0 + dt.timedelta(days=9), "tiger food")
+    return [[*q[:2], late], q[2:] + [q[0]], [(15, 3, T0, T0 - dt.timedelta(days=30), "panda home"),
+                                             (10, 1, T0, T0 + dt.timedelta(days=40), "panda food?")]]
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +55,9 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch, setup):
     first = stream.answer_stream(spark, source, index, profile, f"{scratch}/out")
     rows = sorted(tuple(r) for r in first.collect())
     assert rows == batch_answers(spark, source, setup)
-    assert [r[0] for r in rows] == [10, 11, 12, 13]
+    assert [r[0] for r in rows] == [10, 11, 12, 13, 14, 15]
     answered = {r[0]: r[6] for r in rows}
-    assert answered == {10: True, 11: True, 12: False, 13: False}
+    assert answered == {10: True, 11: True, 12: False, 13: False, 14: True, 15: True}
     again = stream.answer_stream(spark, source, index, profile, f"{scratch}/out")
     assert sorted(tuple(r) for r in again.collect()) == rows
     log = spark.read.text(f"{scratch}/out/miss_log").select("value").collect()
@@ -66,6 +69,6 @@ def test_keyword_stream_one_row_per_question(spark, scratch, setup):
     source = write_files(spark, f"{scratch}/in")
     got = stream.keyword_stream(spark, source, profile, f"{scratch}/kw")
     ids = [r["question_id"] for r in got.collect()]
-    assert sorted(ids) == [10, 11, 12, 13]
+    assert sorted(ids) == [10, 11, 12, 13, 14, 15]
     kw = {r["question_id"]: r["keywords"] for r in got.collect()}
     assert kw[13] == [] and set(kw[10]) == {"panda", "food"}

@@ -67,6 +67,12 @@ def drop_ascii_alnum(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: ~t.rlike(ASCII_ALNUM_ONLY))
 
 
+# Two code points that no valid text has, standing for a real U+FFFD while bytes are repaired.
+KEPT_REPLACEMENT = "\ufdd0\ufdd1"
+
+
 def decode_utf8_lenient(raw: Column) -> Column:
-    """Decode bytes as UTF-8, dropping every invalid byte sequence."""
-    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "�", "")
+    """Decode bytes as UTF-8, dropping every invalid byte sequence; a valid U+FFFD stays."""
+    marked = F.replace(raw.cast("string"), F.lit("\ufffd"), F.lit(KEPT_REPLACEMENT))
+    repaired = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    return F.replace(repaired, F.lit(KEPT_REPLACEMENT), F.lit("\ufffd"))

@@ -5,8 +5,8 @@ steps group by ``id`` (plus finer keys), so they add no shuffle:
 
 * ``tfidf_keywords``: term frequency in the text times an IDF table.
 * ``cooccurrence_graph``: undirected edges between candidate words fewer
-  than ``span`` positions apart, built from the token array itself
-  (``element_at`` on offsets), not from a self-join.
+  than ``span`` positions apart, by looking at the next candidates in order,
+  not from a self-join.
 * ``textrank``: 100 synchronous PageRank rounds per text graph (Mihalcea and
   Tarau, 2004). Each text's edges are collected into one row and iterated by
   a small vectorised numpy helper.
@@ -25,8 +25,6 @@ from textmill.operators.clean import remove_stopwords
 from textmill.session import broadcast_if_small, ship_by_value
 
 DAMPING = 0.85
-# Largest fixed-size side table (IDF, tags) shipped to every task.
-MAX_IDF_ROWS = 5_000_000
 ROUNDS = 100
 TEXTRANK_TAGS = ("n", "ns", "vn", "v")
 
@@ -85,14 +83,13 @@ def cooccurrence_graph(texts: DataFrame, stopwords: list[str], tags: DataFrame |
     if tags is not None:
         ok = tags.where(F.col("tag").isin(list(allowed))).select(F.col("word").alias("term"))
         cand = cand.join(broadcast_if_small(ok), "term", "left_semi")
-    # Offsets 1..span-1 after each candidate position, looked up in the array.
-    flagged = (cand.groupBy(id_col)
-               .agg(F.map_from_entries(F.collect_list(F.struct("pos", "term"))).alias("m")))
-    pairs = (flagged.select(id_col, "m", F.explode(F.map_entries("m")).alias("e"))
-             .select(id_col, "m", F.col("e.key").alias("i"), F.col("e.value").alias("a"),
-                     F.explode(F.sequence(F.lit(1), F.lit(max(span - 1, 1)))).alias("d"))
-             .select(id_col, "a", F.try_element_at("m", F.col("i") + F.col("d")).alias("b"), "d")
-             .where(F.col("b").isNotNull() & (F.col("d") < span)))
+    # Among the next span-1 candidates are all those fewer than span positions away.
+    after = Window.partitionBy(id_col).orderBy("pos")
+    following = F.array(*[F.struct(F.lead("term", d).over(after).alias("b"), F.lead("pos", d).over(after).alias("j"))
+                          for d in range(1, max(span, 2))])
+    pairs = (cand.select(id_col, "pos", F.col("term").alias("a"), following.alias("f"))
+             .select(id_col, "pos", "a", F.explode("f").alias("n"))
+             .where(F.col("n.j") - F.col("pos") < span).select(id_col, "a", "n.b"))
     return (pairs.select(id_col, F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
             .groupBy(id_col, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
@@ -106,9 +103,8 @@ def rank_graph(src, dst, weight, rounds: int = ROUNDS, damping: float = DAMPING,
     weights, or with ``degree_out`` the number of distinct neighbours and
     every edge counting 1. Returns ``(terms, scores)``.
     """
-    terms, inv = np.unique(np.concatenate([np.asarray(src, dtype=object),
-                                           np.asarray(dst, dtype=object)]).astype(str),
-                           return_inverse=True)
+    inv, terms = pd.factorize(np.concatenate([np.asarray(src, dtype=object),
+                                              np.asarray(dst, dtype=object)]), sort=True)
     m = len(src)
     s, d = inv[:m], inv[m:]
     w = np.ones(m) if degree_out else np.asarray(weight, dtype=float)
@@ -175,8 +171,9 @@ def adjacency_graph(sentences: DataFrame, stopwords: list[str], id_col: str = "i
     """
     low = sentences.select(id_col, "sent", F.transform("tokens", lambda t: F.lower(t)).alias("tokens"))
     low = remove_stopwords(low, stopwords)
-    pairs = (low.select(id_col, "tokens", F.posexplode("tokens").alias("i", "a"))
-             .select(id_col, "a", F.try_element_at("tokens", F.col("i") + 2).alias("b"))
+    after = Window.partitionBy(id_col, "sent").orderBy("i")
+    pairs = (low.select(id_col, "sent", F.posexplode("tokens").alias("i", "a"))
+             .select(id_col, "a", F.lead("a").over(after).alias("b"))
              .where(F.col("b").isNotNull()))
     return (pairs.select(id_col, F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
             .distinct().withColumn("weight", F.lit(1.0)))

@@ -21,7 +21,6 @@ from textmill.session import broadcast_if_small
 RANK_PLACES = 12
 K1 = 1.2
 B = 0.75
-MAX_SIDE_ROWS = 5_000_000
 
 
 def search_terms(tokens: DataFrame, keys: list[str], stopwords: list[str],
@@ -46,8 +45,7 @@ def search_terms(tokens: DataFrame, keys: list[str], stopwords: list[str],
                         .alias("sub_at"))
                 .select(*keys, "wpos", "sub_len", "sub_at",
                         F.substring("term", F.col("sub_at") + 1, F.col("sub_len")).alias("term")))
-        lex = broadcast_if_small(subwords.select(F.col("word").alias("term")).distinct(),
-                                 MAX_SIDE_ROWS)
+        lex = broadcast_if_small(subwords.select(F.col("word").alias("term")).distinct())
         parts = parts.unionByName(subs.join(lex, "term", "left_semi"))
     lowered = parts.withColumn("term", F.lower("term"))
     if stopwords:

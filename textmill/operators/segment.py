@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 from textmill.functions.text import IS_HAN, RUN_PATTERN, runs
 from textmill.session import broadcast_if_small, ship_by_value
 
-# Largest lexicon accepted for broadcasting to every task.
-MAX_LEXICON_ROWS = 5_000_000
-
 
 def tokenize_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   pattern: str = RUN_PATTERN) -> DataFrame:
@@ -63,14 +60,7 @@ def prepare_lexicon(lexicon: DataFrame) -> SegmentLexicon:
     ln_total = math.log(total)
     words = lexicon.where(han).select(
         "word", (F.log(F.col("freq").cast("double")) - F.lit(ln_total)).alias("logp"))
-    max_len = int(stats["max_len"] or 1)
-    if max_len > MAX_WORD_LEN:
-        raise ValueError(f"lexicon words longer than {MAX_WORD_LEN} characters are not supported")
-    return SegmentLexicon(broadcast_if_small(words), ln_total, max_len)
-
-
-# Piece lengths beyond this are rejected when preparing the lexicon.
-MAX_WORD_LEN = 64
+    return SegmentLexicon(broadcast_if_small(words), ln_total, int(stats["max_len"] or 1))
 
 
 def best_split(run: str, starts, lengths, logps, single_logp: float | None = None) -> list[str]:
@@ -130,7 +120,8 @@ def _segment_batch(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths:
 def _segment_udf(*cols):
     # Built on first use: worker processes import this module without a session.
     ship_by_value(__name__)
-    return F.pandas_udf(_segment_batch, "array<string>")(*cols)
+    # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
+    return F.pandas_udf(_segment_batch, "array<string>").asNondeterministic()(*cols)
 
 
 def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) -> DataFrame:
@@ -142,26 +133,27 @@ def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) ->
     materialised; one placeholder row per run keeps runs without any match.
     Non-Han and null runs get empty arrays. Primitive arrays
     keep the per-text rows compact. Grouping is by ``keys`` only, so when the
-    first key is the partitioning key no shuffle is needed.
+    first key is the partitioning key no shuffle is needed. A position carries
+    only the characters that a lexicon word can take up from there, and the
+    first one the run itself, so the work grows with the length of the run.
     """
-    n = F.length("run")
-    no_starts = F.array().cast("array<int>")
-    starts = run_rows.select(
-        *keys, "run", "is_han",
-        F.explode_outer(F.when(F.col("is_han"), F.sequence(F.lit(0), n - 1))
-                        .otherwise(no_starts)).alias("i"))
-    cands = starts.select(
-        *keys, "run", "is_han", "i",
-        F.explode_outer(F.when(F.col("i").isNotNull(),
-                               F.sequence(F.lit(1), F.least(F.lit(lex.max_len), n - F.col("i"))))
-                        .otherwise(no_starts)).alias("L"))
-    cands = cands.withColumn("piece", F.substring(F.col("run"), F.col("i") + 1, F.col("L")))
+    ahead = F.transform(F.array(F.split("run", "")), lambda chars: F.transform(
+        chars, lambda c, i: F.struct(
+            i.alias("i"), F.array_join(F.slice(chars, i + 1, lex.max_len), "").alias("ahead"),
+            F.when(i == 0, F.col("run")).alias("run"))))[0]
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("ahead"), F.col("run")))
+    starts = run_rows.select(*keys, "is_han", F.explode(
+        F.when(F.col("is_han") & (F.length("run") > 0), ahead).otherwise(whole)).alias("s"))
+    cands = starts.select(*keys, "is_han", "s", F.explode_outer(
+        F.when(F.col("s.i").isNotNull(), F.sequence(F.lit(1), F.length("s.ahead")))).alias("L"))
+    cands = cands.select(*keys, "is_han", "s.i", "L", F.when(F.coalesce("L", F.lit(1)) == 1, F.col("s.run")).alias("run"),
+                         F.substring(F.col("s.ahead"), F.lit(1), F.col("L")).alias("piece"))
     matched = (cands.join(lex.words, cands["piece"] == lex.words["word"], "left")
-               .where(F.col("word").isNotNull() | F.col("i").isNull()
-                      | ((F.col("i") == 0) & (F.col("L") == 1)))
+               .where(F.col("word").isNotNull() | F.col("run").isNotNull() | F.col("i").isNull())
                .select(*keys, "run", "is_han", "i", "L", "logp"))
-    return (matched.groupBy(*keys, "run", "is_han")
-            .agg(*[F.collect_list(F.when(F.col("logp").isNotNull(), F.col(c))).alias(name)
+    return (matched.groupBy(*keys)
+            .agg(F.max("run").alias("run"), F.first("is_han").alias("is_han"),
+                 *[F.collect_list(F.when(F.col("logp").isNotNull(), F.col(c))).alias(name)
                    for c, name in (("i", "ci"), ("L", "cl"), ("logp", "cp"))]))
 
 

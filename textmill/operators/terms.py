@@ -19,7 +19,6 @@ FORMULAS = ("documented", "smoothed", "squared")
 # Scores are compared after rounding to this many decimals, so that ties
 # are settled by term and not by floating-point noise.
 SCORE_PLACES = 9
-MAX_LEXICON_ROWS = 5_000_000
 
 
 def corpus_stats(clean: DataFrame) -> DataFrame:
@@ -113,7 +112,8 @@ def count_order() -> list[Column]:
     return [F.col("cf").desc(), F.col("term").asc()]
 
 
-def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
+                     kind: str = "long") -> DataFrame:
     """Add a zero-based rank over a total order without a single-task window.
 
     The sort is range-partitioned; each task numbers its own rows, and a
@@ -131,7 +131,7 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = sorted_df.withColumn("_pid", part).join(F.broadcast(offsets), "_pid")
     return ranked.select(
-        (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("int").alias(name),
+        (F.col("_offset") + F.col("_mid") - F.col("_first")).cast(kind).alias(name),
         *[c for c in df.columns])
 
 
@@ -139,7 +139,7 @@ def rank_terms(scored: DataFrame, order: list[Column], k: int | None = None,
                name: str = "rank") -> DataFrame:
     """Rank rows by ``order``; with ``k`` only ranks ``0..k-1`` are kept."""
     if k is None:
-        return with_global_rank(scored, order, name)
+        return with_global_rank(scored, order, name, "int")
     top = scored.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("_rn"), "*").select(
         (F.col("_rn") - 1).cast("int").alias(name), *scored.columns)

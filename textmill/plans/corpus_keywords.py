@@ -44,7 +44,7 @@ def corpus_keywords_textrank(spark: SparkSession, base: str, k: int = 3,
 
 
 def unknown_word_candidates(tokens: DataFrame, min_count: int = 3, min_pmi: float = 3.0,
-                            max_len: int = 4) -> DataFrame:
+                            max_len: int = 8) -> DataFrame:
     """``word, freq``: words missing from the lexicon, found statistically.
 
     A segmenter leaves unknown words as runs of single Han characters. Every

@@ -1,9 +1,8 @@
-"""Runs of the library's Latin-script paths on the shared multilingual tables.
+"""Topic dictionary and question answering for Latin-script texts.
 
-The shared ``documents`` and ``conversations`` tables carry no part-of-speech
-tags, stop list or knowledge base. The steps here make those inputs from the
-tables (a fixed stop list, suffix-based stand-in tags, user/assistant turn
-pairs) and hand the resulting DataFrames to the library.
+``documents`` and ``conversations`` carry no part-of-speech tags, stop list or
+knowledge base. These jobs use a fixed stop list, tags by word ending, and
+pairs of user and assistant turns instead.
 """
 
 from __future__ import annotations
@@ -45,10 +44,13 @@ def latin_topic_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conversation_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Knowledge-base entries and questions made from conversation turns."""
+    """Knowledge-base entries and questions made from conversation turns.
+
+    Of several rows for one turn, the one with the smallest role and text counts.
+    """
     turns = (read_table(spark, sf_dir, "conversations")
-             .select("conv_id", "turn", "role", "text")
-             .dropDuplicates(["conv_id", "turn"]))
+             .groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("first"))
+             .select("conv_id", "turn", "first.role", "first.text"))
     user = turns.where(F.col("role") == "user")
     reply = turns.where(F.col("role") == "assistant").select(
         "conv_id", (F.col("turn") - 1).alias("turn"), F.col("text").alias("reply"))

@@ -26,13 +26,20 @@ from textmill.operators import keywords as K
 from textmill.operators import search as S
 from textmill.operators.clean import stopword_list
 from textmill.operators.segment import SegmentLexicon, prepare_lexicon, segment_runs
-from textmill.session import cut_lineage, new_run_dir
+from textmill.session import cut_lineage, new_run_dir, shared_dir
 from textmill.sources.knowledge_base import answer_fields, read_knowledge_base
 from textmill.sources.records import read_questions
 from textmill.sources.tables import read_table
 from textmill.sources.wordlists import median_idf, read_lexicon, read_stopwords
 
-TEXT = "qtext"
+# Questions are worked on once per distinct text. The short key stands for the
+# text in every shuffle; the text itself is only read when it is tokenised.
+TEXT = "text_key"
+BODY = "qtext"
+
+
+def text_key(text):
+    return F.sha2(text, 256)
 
 
 def _empty():
@@ -101,8 +108,9 @@ def load_questions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def question_texts(questions: DataFrame) -> DataFrame:
-    """Distinct non-null question texts, the unit of keyword work."""
-    return questions.select(F.col("question").alias(TEXT)).where(F.col(TEXT).isNotNull()).distinct()
+    """Distinct non-null question texts with their keys, the unit of keyword work."""
+    texts = questions.select(text_key(F.col("question")).alias(TEXT), F.col("question").alias(BODY))
+    return texts.where(F.col(BODY).isNotNull()).dropDuplicates([TEXT])
 
 
 def tokens_with_breaks(texts: DataFrame, profile: TextProfile) -> DataFrame:
@@ -111,7 +119,7 @@ def tokens_with_breaks(texts: DataFrame, profile: TextProfile) -> DataFrame:
     Breaks are never letters or digits, so they only separate runs: the
     tokens of a sentence are exactly the tokens between two breaks.
     """
-    return profile.tokenize(texts, [TEXT], TEXT, profile.break_pattern)
+    return profile.tokenize(texts, [TEXT], BODY, profile.break_pattern)
 
 
 def text_tokens(texts: DataFrame, profile: TextProfile, with_breaks: DataFrame | None = None
@@ -122,7 +130,7 @@ def text_tokens(texts: DataFrame, profile: TextProfile, with_breaks: DataFrame |
 
 def sentence_tokens(texts: DataFrame, profile: TextProfile,
                     with_breaks: DataFrame | None = None) -> DataFrame:
-    """``qtext, sent, tokens``: the tokens of each sentence of each text."""
+    """``text_key, sent, tokens``: the tokens of each sentence of each text."""
     both = tokens_with_breaks(texts, profile) if with_breaks is None else with_breaks
     return both.select(TEXT, F.posexplode(split_at_breaks(F.col("tokens"))).alias("sent", "tokens"))
 
@@ -160,7 +168,7 @@ def merged_by_text(texts: DataFrame, profile: TextProfile) -> DataFrame:
 
 
 def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True) -> DataFrame:
-    """``qtext, keywords`` for every distinct text (empty when none)."""
+    """``text_key, keywords`` for every distinct text (empty when none)."""
     merged = merged_by_text(texts, profile)
     if prune:
         merged = merged.select(TEXT, K.prune_keywords(F.col("keywords")).alias("keywords"))
@@ -170,12 +178,12 @@ def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True)
 
 def per_question(questions: DataFrame, by_text: DataFrame, cols: list[str]) -> DataFrame:
     """Attach per-text results to every question id carrying that text."""
-    return (questions.select("question_id", F.col("question").alias(TEXT))
+    return (questions.select("question_id", text_key(F.col("question")).alias(TEXT))
             .join(by_text, TEXT).select("question_id", *cols))
 
 
 def query_terms(keywords: DataFrame, profile: TextProfile) -> DataFrame:
-    """Distinct search terms of each text's keywords: ``qtext, term``."""
+    """Distinct search terms of each text's keywords: ``text_key, term``."""
     kws = keywords.select(TEXT, F.posexplode("keywords").alias("k", "kw"))
     tokens = profile.tokenize(kws, [TEXT, "k"], "kw")
     return S.search_terms(tokens, [TEXT, "k"], profile.stopwords, profile.subwords).select(
@@ -221,7 +229,8 @@ def load_index(spark: SparkSession, path: str) -> KnowledgeIndex:
 # ---------------------------------------------------------------- answering
 
 def match_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfile) -> DataFrame:
-    terms = query_terms(keywords_by_text(texts, profile), profile)
+    # Matching reads the terms several times.
+    terms = cut_lineage(query_terms(keywords_by_text(texts, profile), profile))
     return S.match_all_terms(terms, index.postings, TEXT)
 
 
@@ -230,7 +239,7 @@ def scores_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfile
 
 
 def answers_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfile) -> DataFrame:
-    """``qtext, entry_id, score, answer`` of the best match of each text."""
+    """``text_key, entry_id, score, answer`` of the best match of each text."""
     hits = S.top_hits(scores_by_text(texts, index, profile), index.entries, 1, TEXT)
     return hits.select(TEXT, "entry_id", "score", answer_fields(F.col("content")).alias("answer"))
 
@@ -238,7 +247,7 @@ def answers_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfil
 def answer(questions: DataFrame, index: KnowledgeIndex, profile: TextProfile) -> DataFrame:
     """One row per question: its best answer, or a miss with nulls."""
     best = answers_by_text(question_texts(questions), index, profile)
-    return (questions.join(best, questions["question"] == best[TEXT], "left")
+    return (questions.join(best, text_key(questions["question"]) == best[TEXT], "left")
             .select("question_id", "asked_at", "question", "entry_id", "score", "answer",
                     F.col("entry_id").isNotNull().alias("answered")))
 
@@ -259,6 +268,11 @@ def append_miss_log(lines: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- jobs
 
+def miss_log_path(spark: SparkSession, out_dir: str | None) -> str:
+    """The log of unanswered questions: one for all runs, unless a run has a folder of its own."""
+    return f"{out_dir or shared_dir(spark)}/miss_log"
+
+
 def build_kb_index(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole index from the knowledge base; returns the postings."""
     out_dir = out_dir or new_run_dir(spark, "build_kb_index")
@@ -275,23 +289,26 @@ def _index_and_questions(spark: SparkSession, base: str, out_dir: str):
 
 
 def answer_questions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every question; misses are appended to ``out_dir/miss_log``."""
+    """Answer every question; misses are appended to the miss log."""
+    log = miss_log_path(spark, out_dir)
     out_dir = out_dir or new_run_dir(spark, "answer_questions")
     profile, index, questions = _index_and_questions(spark, base, out_dir)
     answers = answer(questions, index, profile)
     answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
     stored = spark.read.parquet(f"{out_dir}/answers")
-    append_miss_log(miss_lines(stored), f"{out_dir}/miss_log")
+    append_miss_log(miss_lines(stored), log)
     return stored
 
 
 def log_unanswered(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Append a line for every unanswered question to the miss log; earlier lines stay."""
+    log = miss_log_path(spark, out_dir)
     out_dir = out_dir or new_run_dir(spark, "log_unanswered")
     profile, index, questions = _index_and_questions(spark, base, out_dir)
     lines = miss_lines(answer(questions, index, profile))
     lines.write.mode("overwrite").parquet(f"{out_dir}/misses")
     stored = spark.read.parquet(f"{out_dir}/misses")
-    append_miss_log(stored, f"{out_dir}/miss_log")
+    append_miss_log(stored, log)
     return stored
 
 
@@ -300,7 +317,7 @@ def unanswered_questions(spark: SparkSession, base: str, out_dir: str | None = N
     profile, index, questions = _index_and_questions(spark, base, out_dir)
     matched = S.match_pairs(match_by_text(question_texts(questions), index, profile), TEXT)
     hit_texts = matched.select(TEXT).distinct()
-    return (questions.join(hit_texts, questions["question"] == hit_texts[TEXT], "left_anti")
+    return (questions.join(hit_texts, text_key(questions["question"]) == hit_texts[TEXT], "left_anti")
             .select("question_id", "asked_at", "question"))
 
 
@@ -367,7 +384,7 @@ def adjacency_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keywords_per_question(questions: DataFrame, by_text: DataFrame) -> DataFrame:
-    out = (questions.select("question_id", F.col("question").alias(TEXT))
+    out = (questions.select("question_id", text_key(F.col("question")).alias(TEXT))
            .join(by_text, TEXT, "left"))
     return out.select("question_id", F.coalesce("keywords", _empty()).alias("keywords"))
 

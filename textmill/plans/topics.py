@@ -20,7 +20,7 @@ from textmill.operators import clean as C
 from textmill.operators import terms as T
 from textmill.operators.segment import tokenize_runs
 from textmill.plans.corpus import HanProfile, clean_corpus, clean_tokens, load_corpus, segmented
-from textmill.session import cut_lineage, new_run_dir
+from textmill.session import cut_lineage, is_saved, new_run_dir
 from textmill.sources import text_files as io
 from textmill.sources.records import read_corpus as _read_corpus
 from textmill.sources.tables import read_table
@@ -238,18 +238,23 @@ def formula_overlap(spark: SparkSession, base: str, size: int = DICTIONARY_STOP)
             .cast("long").alias("only_a"),
             F.sum(F.when(F.col("f_" + a).isNull() & F.col("f_" + b), 1).otherwise(0))
             .cast("long").alias("only_b"),
-        ).select(F.lit(a).alias("formula_a"), F.lit(b).alias("formula_b"), "shared",
-                 "only_a", "only_b")
+        ).fillna(0).select(F.lit(a).alias("formula_a"), F.lit(b).alias("formula_b"), "shared",
+                           "only_a", "only_b")
         rows = row if rows is None else rows.unionByName(row)
     return rows
 
 
 def topic_dictionary(spark: SparkSession, base: str, start: int = DICTIONARY_START,
                      stop: int = DICTIONARY_STOP, out_dir: str | None = None) -> DataFrame:
-    """The dictionary slice; exports all scores in rank order and the dictionary."""
+    """The dictionary slice; exports all scores in rank order and the dictionary.
+
+    The term statistics are saved with them, so that ``rescore_dictionary`` can
+    cut another dictionary from the same folder.
+    """
     out_dir = out_dir or new_run_dir(spark, "topic_dictionary")
     clean, profile = load_clean(spark, base)
-    scored = cut_lineage(scored_candidates(clean, profile))
+    save_term_statistics(clean, profile, f"{out_dir}/term_statistics")
+    scored = cut_lineage(score_saved(spark, f"{out_dir}/term_statistics"))
     write_scores(scored, f"{out_dir}/term_scores")
     dictionary = cut_lineage(T.select_dictionary(scored, start, stop))
     write_dictionary(dictionary, f"{out_dir}/dictionary")
@@ -294,12 +299,15 @@ def save_term_statistics(clean: DataFrame, profile: HanProfile, path: str) -> No
     T.corpus_stats(clean).write.mode("overwrite").parquet(f"{path}/totals")
 
 
+def score_saved(spark: SparkSession, path: str) -> DataFrame:
+    """Scores from saved term statistics."""
+    return T.score_terms(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/totals"), "documented")
+
+
 def rescore_from_statistics(spark: SparkSession, path: str, start: int = 0,
                             stop: int = RESCORE_STOP, out_dir: str | None = None) -> DataFrame:
     """Re-cut the dictionary from saved statistics, without the corpus."""
-    counts = spark.read.parquet(f"{path}/terms")
-    totals = spark.read.parquet(f"{path}/totals")
-    scored = T.score_terms(counts, totals, "documented")
+    scored = score_saved(spark, path)
     dictionary = T.select_dictionary(scored, start, stop)
     if out_dir:
         write_scores(scored, f"{out_dir}/term_scores")
@@ -309,10 +317,13 @@ def rescore_from_statistics(spark: SparkSession, path: str, start: int = 0,
 
 def rescore_dictionary(spark: SparkSession, base: str, start: int = 0,
                        stop: int = RESCORE_STOP, out_dir: str | None = None) -> DataFrame:
-    """Save term statistics from the corpus once, then re-cut from them."""
+    """Re-cut the dictionary from the term statistics saved in ``out_dir``.
+
+    The corpus is only read when an earlier job has not saved them there.
+    """
     out_dir = out_dir or new_run_dir(spark, "rescore_dictionary")
-    clean, profile = load_clean(spark, base)
-    save_term_statistics(clean, profile, f"{out_dir}/term_statistics")
+    if not is_saved(spark, f"{out_dir}/term_statistics/totals"):
+        save_term_statistics(*load_clean(spark, base), f"{out_dir}/term_statistics")
     return rescore_from_statistics(spark, f"{out_dir}/term_statistics", start, stop, out_dir)
 
 
@@ -445,10 +456,14 @@ def topic_mixtures(model, vectors: DataFrame) -> DataFrame:
 
 def document_topic_mixtures(spark: SparkSession, base: str, k: int = 10, seed: int = 7,
                             out_dir: str | None = None) -> DataFrame:
-    """Topic mixture of every document with at least one dictionary term."""
+    """Topic mixture of every document with at least one dictionary term.
+
+    Uses the model that ``lda_topics`` saved in ``out_dir``, or trains one.
+    """
     out_dir = out_dir or new_run_dir(spark, "document_topic_mixtures")
     vectors, _ = topic_inputs(spark, base)
-    fit_topics(vectors, k, seed).write().overwrite().save(f"{out_dir}/model")
+    if not is_saved(spark, f"{out_dir}/model/metadata"):
+        fit_topics(vectors, k, seed).write().overwrite().save(f"{out_dir}/model")
     return topic_mixtures(LocalLDAModel.load(f"{out_dir}/model"), vectors)
 
 

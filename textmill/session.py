@@ -59,8 +59,6 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="textmill-"))
         path = spark.sparkContext.getCheckpointDir()
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path.rstrip("/")
 
 
@@ -69,6 +67,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written ``path`` completely."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``SparkContext`` checkpoints go to the shared directory."""
     path = shared_dir(spark)

@@ -1,9 +1,9 @@
 """Answering and keyword extraction over a stream of questions.
 
 Questions arrive as Parquet files in a folder (or one file). The stream drops
-redelivered copies of a ``question_id`` with a watermark on arrival time, so
-the deduplication state stays bounded, and hands each micro-batch to the
-batch jobs through ``foreachBatch``: ranking windows cannot run on a stream
+redelivered copies of a ``question_id`` however late they come: the ids seen so
+far are kept on disk, in RocksDB, and no question is ever too late. Each
+micro-batch, persisted because it is read several times, goes to the batch jobs through ``foreachBatch``: ranking windows cannot run on a stream
 directly, and no state passes between questions. Each batch is written under
 its own batch id with overwrite, so a batch replayed after a failure
 replaces its earlier output instead of duplicating it; the checkpoint makes
@@ -12,14 +12,15 @@ a restart resume where it stopped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textmill.plans import qa
 
 ANSWER_COLUMNS = ["question_id", "asked_at", "question", "entry_id", "score", "answer", "answered"]
-# Redelivered copies arrive within minutes; a day of arrival time is kept.
-DEDUP_DELAY = "1 day"
+# Keeps the ids seen on the executors' disks instead of in their memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def single_file_glob(path: str) -> str:
@@ -35,17 +36,27 @@ def read_question_stream(spark: SparkSession, path: str, files_per_batch: int =
     schema = spark.read.parquet(path).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(path))
-    return (stream.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrived", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["question_id"])
-            .drop("_arrived"))
+    return stream.dropDuplicates(["question_id"])
 
 
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE[0], None)
+    conf.set(*STATE_STORE)
+    try:
+        query = (stream.writeStream.foreachBatch(persisted)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.unset(STATE_STORE[0]) if before is None else conf.set(STATE_STORE[0], before)
 
 
 def answer_stream(spark: SparkSession, questions_path: str, index: qa.KnowledgeIndex,
