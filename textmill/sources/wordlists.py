@@ -64,6 +64,22 @@ def read_lexicon(lexicon: DataFrame) -> DataFrame:
                  F.coalesce(F.min("tag"), F.lit("x")).alias("tag")))
 
 
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A user lexicon from a text file of ``word freq tag`` lines, as ``read_lexicon`` gives it.
+
+    Fields are separated by spaces; ``freq`` and ``tag`` may be missing. A last
+    field of letters a-z is the tag, a number before it the frequency, and the
+    rest the word, which may hold spaces. Blank lines are skipped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(strip_unicode_ws(F.col("value")).alias("line"))
+    last = lambda column, kind: F.regexp_extract(column, rf"(?s)^.* ({kind}+)$", 1)
+    tagged = lines.where("line <> ''").withColumn("tag", F.nullif(last("line", "[a-z]"), F.lit("")))
+    rest = F.when(F.col("tag").isNull(), F.col("line")).otherwise(F.regexp_replace("line", " [a-z]+$", ""))
+    counted = tagged.withColumn("rest", rest).withColumn("freq", last("rest", "[0-9]").try_cast("long"))
+    word = F.when(F.col("freq").isNull(), F.col("rest")).otherwise(F.regexp_replace("rest", " [0-9]+$", ""))
+    return read_lexicon(counted.select(word.alias("word"), "freq", "tag"))
+
+
 def median_idf(background_idf: DataFrame) -> DataFrame:
     """One row: the median IDF, the upper middle value for an even count.
 
