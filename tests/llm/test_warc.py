@@ -27,3 +27,9 @@ def test_missing_segments_and_broken_framing():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
     assert warc.payload_of(head + b"3;x=1\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.payload_of(head + b"9\r\nabc\r\n0\r\n\r\n") is None and warc.payload_of(head + b"zz\r\n") is None
+
+
+def test_no_pages(spark, scratch):
+    pages = spark.createDataFrame([], "id long, uri string, payload binary")
+    warc.write_archives(pages, scratch)
+    assert warc.resolve_revisits(warc.read_archives(spark, scratch)).count() == 0
