@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import xxhash
 
 from textmill.llm import simhash
@@ -19,8 +20,9 @@ def test_fingerprints_match_a_plain_count():
         assert simhash.simhash(text.encode()) % (1 << 64) == by_hand(text)
 
 
-def test_search_finds_every_group(spark):
-    """Chains of fingerprints one or two bits apart, among random ones."""
+@pytest.mark.parametrize("shard_members", [simhash.SHARD_MEMBERS, 8])
+def test_search_finds_every_group(spark, shard_members):
+    """Chains of fingerprints one or two bits apart, among random ones; also with crowded shards."""
     rng = random.Random(2)
     values = {0, 1, 3, -1, -4}
     for _ in range(60):
@@ -41,7 +43,7 @@ def test_search_finds_every_group(spark):
             if ((a ^ b) % (1 << 64)).bit_count() <= 2:
                 x, y = sorted((top(a), top(b)))
                 root[y] = x
-    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), 2)
+    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), 2, shard_members)
     got = {v: v for v in values} | {r["node"]: r["root"] for r in simhash.components(links).collect()}
     assert got == {v: top(v) for v in values}
 

@@ -11,13 +11,15 @@ prunes little, since distances crowd around 32. The search therefore measures
 distance inside parts of the fingerprint: of ``r + 1`` parts, two linked
 fingerprints agree fully in one, so their distances to all vantage points are
 equal there and only one shard can hold the partner. The rest of the
-fingerprint is divided once more in the same way. Each shard compares its
+fingerprint is divided once more in the same way, and again where a shard is
+crowded. Each shard compares its
 members over all bits and passes on links that keep them connected, not all
 pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -29,10 +31,12 @@ from pyspark.sql import functions as F
 
 from textmill.llm.batches import free_name, per_text
 from textmill.llm.links import components
-from textmill.session import cut_lineage
+from textmill.session import broadcast_if_small, cut_lineage
 
 SEED = 42
 VANTAGE_POINTS = 16
+# Fingerprints that one task compares with each other.
+SHARD_MEMBERS = 20_000
 LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -68,25 +72,31 @@ def _parts(bits: list[int], n: int) -> list[list[int]]:
     return [bits[k * len(bits) // n:(k + 1) * len(bits) // n] for k in range(n)]
 
 
+def narrower(mask: int, max_distance: int) -> list[int]:
+    """Masks with more bits, on one of which two fingerprints within ``max_distance`` that agree on ``mask`` agree too."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    if len(free) <= max_distance:
+        return []
+    return [mask | sum(1 << b for b in part) for part in _parts(free, max_distance + 1)]
+
+
 def search_masks(max_distance: int) -> list[int]:
     """Bit masks such that two fingerprints within ``max_distance`` agree fully on one of them."""
-    n = max_distance + 1
-    masks = []
-    for part in _parts(list(range(64)), n):
-        rest = [b for b in range(64) if b not in part]
-        masks += [sum(1 << b for b in part + more) for more in _parts(rest, n)]
-    return masks
+    return [m for part in narrower(0, max_distance) for m in narrower(part, max_distance) or [part]]
 
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def shard_key(value: Column, mask: int) -> Column:
+def _listed(masks: list[int]) -> Column:
+    return F.array(*[F.lit(_signed(m)).cast("long") for m in masks])
+
+
+def shard_key(value: Column, mask: Column) -> Column:
     """The shard of a fingerprint: its distances, inside ``mask``, to all vantage points."""
-    points = [xxhash.xxh64_intdigest(k.to_bytes(8, "little"), SEED) & mask for k in range(VANTAGE_POINTS)]
-    inside = value.bitwiseAND(F.lit(_signed(mask)))
-    return F.xxhash64(F.lit(_signed(mask)), *[F.bit_count(inside.bitwiseXOR(F.lit(_signed(p)))) for p in points])
+    points = [_signed(xxhash.xxh64_intdigest(k.to_bytes(8, "little"), SEED)) for k in range(VANTAGE_POINTS)]
+    return F.xxhash64(mask, *[F.bit_count(value.bitwiseXOR(F.lit(p)).bitwiseAND(mask)) for p in points])
 
 
 def link_members(members: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
@@ -108,14 +118,35 @@ def link_members(members: np.ndarray, max_distance: int) -> list[tuple[int, int]
         front, root, left = [left[0]], left[:1].view(np.int64)[0], left[1:]
 
 
-def link_fingerprints(values: DataFrame, max_distance: int) -> DataFrame:
-    """``a, b``: links between distinct fingerprints (column ``fp``) that leave all groups connected."""
+def _in_shards(values: DataFrame, masks: Column) -> DataFrame:
+    """``fp, mask, shard``: every fingerprint once for each of its ``masks``."""
+    return values.select("fp", F.explode(masks).alias("mask")).withColumn("shard", shard_key(F.col("fp"), F.col("mask")))
+
+
+def link_fingerprints(values: DataFrame, max_distance: int, shard_members: int = SHARD_MEMBERS) -> DataFrame:
+    """``a, b``: links between distinct fingerprints (column ``fp``) that leave all groups connected.
+
+    A shard with more than ``shard_members`` is divided by more bits, as often
+    as it takes, so that even a huge group of near copies never meets in one task.
+    """
     def link(shards: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in link_members(np.asarray(s, np.int64), max_distance)] for s in shards])
 
-    keys = F.explode(F.array(*[shard_key(F.col("fp"), m) for m in search_masks(max_distance)]))
-    shards = values.select("fp", keys.alias("shard")).groupBy("shard").agg(F.collect_list("fp").alias("members"))
     linked = F.pandas_udf(link, "array<struct<a:long,b:long>>").asNondeterministic()
+    masks, ready = search_masks(max_distance), []
+    rows = _in_shards(values, _listed(masks))
+    while finer := {m: more for m in masks if (more := narrower(m, max_distance))}:
+        crowded = cut_lineage(rows.groupBy("shard").count().where(F.col("count") > shard_members).select("shard"))
+        if crowded.isEmpty():
+            break
+        crowded = broadcast_if_small(crowded)
+        ready.append(rows.join(crowded, "shard", "left_anti"))
+        split = F.create_map(*[x for m, more in finer.items() for x in (F.lit(_signed(m)).cast("long"), _listed(more))])
+        # A mask that leaves hardly any bits free is kept: few fingerprints can share it.
+        rows = cut_lineage(_in_shards(rows.join(crowded, "shard", "left_semi"), F.coalesce(
+            F.try_element_at(split, "mask"), F.array("mask"))).distinct())
+        masks = [m for more in finer.values() for m in more]
+    shards = reduce(DataFrame.unionByName, ready, rows).groupBy("shard").agg(F.collect_list("fp").alias("members"))
     return shards.where(F.size("members") > 1).select(F.explode(linked("members")).alias("l")).select("l.*")
 
 
