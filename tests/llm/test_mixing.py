@@ -1,5 +1,9 @@
+import random
+
 import pytest
 
+from pyspark.sql import functions as F
+
 from textmill.llm import mixing
 
 
@@ -49,3 +53,13 @@ def test_mix_repeats_whole_rows(spark):
     assert mixed.columns == docs.columns
     assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
     assert mixing.mix(docs.where("false")).count() == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """With 60 documents a source, later ones make up for how the largest were rounded."""
+    rng = random.Random(5)
+    rows = [(60 * s + k, f"s{s}", int(rng.lognormvariate(5, 1)) + 1) for s in range(9) for k in range(60)]
+    units = spark.createDataFrame(rows, "id long, source string, size long")
+    plan = mixing.plan_copies(units).join(units.select("id", "size"), "id")
+    for r in plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r["taken"] - r["target"]) < 0.02 * r["target"]

@@ -27,6 +27,8 @@ from textmill.session import broadcast_if_small, cut_lineage
 
 # Groups have about 2**FAN_BITS members.
 FAN_BITS = 6
+# Documents with more than these parts of their source are rounded before the others.
+LARGEST, LARGE = 30, 1000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -142,32 +144,42 @@ def _copies(units: DataFrame, levels: int, seed: int) -> DataFrame:
         "id", "source", "size", "source_size", "target", (F.col("sure") + F.coalesce("extra", F.lit(0))).alias("copies"))
 
 
+def _rates(targets: DataFrame, planned: list[DataFrame], max_copies: int) -> DataFrame:
+    """``targets`` with ``p``: the copies that documents not yet planned need to reach the target."""
+    if not planned:
+        return targets.withColumn("p", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+    taken = reduce(DataFrame.unionAll, planned).groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"), F.sum("size").alias("held"))
+    rest = F.try_divide(F.col("target") - F.coalesce("taken", F.lit(0)), F.col("source_size") - F.coalesce("held", F.lit(0)))
+    return targets.join(taken, F.col("s").eqNullSafe(F.col("source")), "left").select(
+        "s", "source_size", "target", F.least(F.greatest(F.coalesce(rest, F.lit(0.0)), F.lit(0.0)), F.lit(float(max_copies))).alias("p"))
+
+
 def plan_copies(units: DataFrame, max_copies: int = 3, weight=cyclic_weight, seed: int = 0) -> DataFrame:
     """``id, source, source_size, target, copies`` for ``units`` (``id, source, size``).
 
-    Documents with over a thousandth of their source's size (there are fewer
-    than a thousand) are rounded first, and the others then share what these
-    leave of the target. Rows that share id and source are one unit with their
+    The largest documents are rounded first: those with over a thirtieth of
+    their source's size, then those with over a thousandth, then all others.
+    Each tier shares what the ones before it leave of the target, and so makes
+    up for their rounding. Rows that share id and source are one unit with their
     sizes added up, and get the same number of copies. A unit of size zero gets
     the nearest whole number of copies. The draws come from ids and ``seed``:
     reruns agree.
     """
     units = cut_lineage(units.groupBy("id", "source").agg(F.sum("size").alias("size")))
     # One row for each source, sent to all tasks so that a hot source stays spread over them.
-    targets = broadcast_if_small(cut_lineage(source_targets(
+    targets = cut_lineage(source_targets(
         units.groupBy("source").agg(F.sum("size").alias("source_size")), max_copies, weight).select(
-        F.col("source").alias("s"), "source_size", "target")))
-    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-    known = units.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    large = F.col("size") * 1000 > F.col("source_size")
-    first = cut_lineage(_copies(known.where(large).withColumn("p", share(F.col("target"), F.col("source_size"))), 1, seed))
-    taken = first.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.sum("size").alias("held"))
-    rest = targets.join(taken, F.col("s").eqNullSafe(F.col("source")), "left").select("s", F.least(F.greatest(share(
-        F.col("target") - F.coalesce("taken", F.lit(0)), F.col("source_size") - F.coalesce("held", F.lit(0))),
-        F.lit(0.0)), F.lit(float(max_copies))).alias("p"))
+        F.col("source").alias("s"), "source_size", "target"))
+    tier = F.when(F.col("size") * LARGEST > F.col("source_size"), 0).when(F.col("size") * LARGE > F.col("source_size"), 1).otherwise(2)
     levels = max(1, math.ceil(math.log2(max(units.count(), 2)) / FAN_BITS))
-    small = _copies(known.where(~large).join(broadcast_if_small(cut_lineage(rest)), F.col("source").eqNullSafe(F.col("s"))).drop("s"), levels, seed)
-    return first.unionAll(small).select("id", "source", "source_size", "target", "copies")
+    planned = []
+    for k in range(3):
+        rates = broadcast_if_small(cut_lineage(_rates(targets, planned, max_copies)))
+        known = units.join(rates, F.col("source").eqNullSafe(F.col("s"))).drop("s").where(tier == k)
+        part = _copies(known, levels if k == 2 else 1, seed)
+        planned.append(part if k == 2 else cut_lineage(part))
+    return reduce(DataFrame.unionAll, planned).select("id", "source", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
