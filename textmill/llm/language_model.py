@@ -196,8 +196,9 @@ class LanguageModel:
 
 def frequent_words(docs: DataFrame, text_col: str, sample: int = 500) -> np.ndarray:
     """Words with a thousandth of all words or more, by a sample of texts. They only steer how pairs are dealt out."""
-    texts = [r[0].encode() for r in docs.select(F.col(text_col)).where(F.col(text_col).isNotNull()).limit(sample).collect()]
-    words, n = np.unique(word_hashes([t[:100_000] for t in texts])[0], return_counts=True)
+    start = F.substring(F.col(text_col), 1, 100_000)
+    texts = [r[0].encode() for r in docs.where(F.col(text_col).isNotNull()).select(start).limit(sample).collect()]
+    words, n = np.unique(word_hashes(texts)[0], return_counts=True)
     return np.concatenate([words[n * 1000 >= n.sum()], [START]]).astype(np.uint64)
 
 

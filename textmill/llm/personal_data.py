@@ -170,7 +170,9 @@ class SpanField:
 
 
 def train(docs: DataFrame, text_col: str = "text", max_texts: int = 1_000, seed: int = 0) -> SpanField:
-    """Fit the field to the fixed patterns in at most ``max_texts`` passages of numbers.
+    """Fit the field to the fixed patterns in at most ``max_texts`` distinct passages of numbers.
+
+    They are chosen by their hash from all texts, so reruns learn the same.
 
     Phone numbers are shown a second time without sign and country code, which
     teaches the field to know them by the rest. Without any numbers no further
@@ -184,7 +186,8 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 1_000, seed:
         return out
 
     rows = docs.where(F.col(text_col).rlike("[0-9]")).select(
-        F.explode(per_text(passages, "array<string>")(F.col(text_col))).alias("t")).limit(max_texts).collect()
+        F.explode(per_text(passages, "array<string>")(F.col(text_col))).alias("t")).distinct().orderBy(
+        F.xxhash64("t"), "t").limit(max_texts).collect()
     field, rng, samples = SpanField(), random.Random(seed), []
     for (text,) in rows:
         for groups in runs(text):
