@@ -99,6 +99,14 @@ def match_pairs(matched: DataFrame, qid: str = "question_id") -> DataFrame:
     return matched.select(qid, "entry_id", "n_terms").distinct()
 
 
+def term_score(k1: float = K1, b: float = B):
+    """What one term adds to the BM25 score of an entry (``tf, dl, df`` and the index statistics)."""
+    tf = F.col("tf").cast("double")
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))
+    idf = F.log(F.col("n_entries") / (F.col("df") + F.lit(1.0))) + F.lit(1.0)
+    return idf * tf * F.lit(k1 + 1.0) / (tf + norm)
+
+
 def bm25(matched: DataFrame, stats: DataFrame, qid: str = "question_id",
          k1: float = K1, b: float = B) -> DataFrame:
     """``qid, entry_id, score``: BM25 over the matched terms of each pair.
@@ -106,12 +114,33 @@ def bm25(matched: DataFrame, stats: DataFrame, qid: str = "question_id",
     ``idf = ln(E / (df + 1)) + 1`` with ``E`` entries and mean length
     ``avgdl`` from the one-row ``stats``.
     """
-    tf = F.col("tf").cast("double")
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("dl") / F.col("avgdl"))
-    idf = F.log(F.col("n_entries") / (F.col("df") + F.lit(1.0))) + F.lit(1.0)
-    part = idf * tf * F.lit(k1 + 1.0) / (tf + norm)
     return (matched.crossJoin(F.broadcast(stats))
-            .groupBy(qid, "entry_id").agg(F.sum(part).alias("score")))
+            .groupBy(qid, "entry_id").agg(F.sum(term_score(k1, b)).alias("score")))
+
+
+def closest_entries(query_terms: DataFrame, postings: DataFrame, stats: DataFrame, k: int = 3,
+                    qid: str = "question_id") -> DataFrame:
+    """``qid, rank, entry_id, score, n_shared, n_terms``: the ``k`` best entries holding any query term.
+
+    Scores are BM25 over the terms that the entry holds; ties go to the smaller ``entry_id``.
+    """
+    terms = query_terms.select(qid, "term").distinct()
+    sizes = terms.groupBy(qid).agg(F.count("*").cast("int").alias("n_terms"))
+    held = terms.join(document_frequencies(postings), "term").join(postings, "term").crossJoin(F.broadcast(stats))
+    scores = held.groupBy(qid, "entry_id").agg(F.sum(term_score()).alias("score"), F.count("*").cast("int").alias("n_shared"))
+    best = Window.partitionBy(qid).orderBy(F.round("score", 9).desc(), "entry_id")
+    ranked = scores.withColumn("rank", (F.row_number().over(best) - 1).cast("int")).where(F.col("rank") < k)
+    return ranked.join(sizes, qid).select(qid, "rank", "entry_id", "score", "n_shared", "n_terms")
+
+
+def stem_terms(terms: DataFrame, stems: DataFrame) -> DataFrame:
+    """``terms`` with ``stem``: the stem that ``stems`` (``term, stem``) has for the term, else the term itself.
+
+    Each term is looked up once. A term listed with several stems gets the smallest.
+    """
+    known = stems.where("stem is not null").groupBy(F.col("term").alias("_term")).agg(F.min("stem").alias("_stem"))
+    return terms.join(known, F.col("term") == F.col("_term"), "left").withColumn(
+        "stem", F.coalesce("_stem", "term")).drop("_term", "_stem")
 
 
 def top_hits(scores: DataFrame, entries: DataFrame, k: int = 1,
