@@ -46,3 +46,10 @@ def test_separate_vocabularies_become_separate_topics(spark):
     mixtures = {r["doc_id"]: r["mixture"] for r in topics.topic_mixtures(model, vectors).collect()}
     assert len(mixtures) == 40 and np.argmax(mixtures[0]) != np.argmax(mixtures[1])
     assert all(np.allclose(mixtures[k], mixtures[k % 2], atol=0.02) for k in mixtures)
+
+
+def test_matrix_uses_the_dictionary_saved_before(spark, scratch, base):
+    terms = [r["term"] for r in topics.topic_dictionary(spark, base, 5, 12, scratch).orderBy("term_id").collect()]
+    rows = topics.export_matrix(spark, base, scratch).collect()
+    cf = {r["term"]: r["cf"] for r in topics.noun_term_counts(spark, base).collect()}
+    assert len(terms) == 7 and np.sum([r["counts"] for r in rows], axis=0).tolist() == [cf[t] for t in terms]

@@ -20,7 +20,7 @@ def test_planted_word_is_found_and_kept_whole(spark):
     first = segment_runs(frame, prepare_lexicon(lexicon))
     found = {r["word"]: r["freq"] for r in unknown_word_candidates(first).collect()}
     assert found.get("甲乙") == 40
-    assert "甲乙" in found and all(len(w) >= 2 for w in found)
+    assert all(2 <= len(w) <= 8 for w in found)
     extended = lexicon.unionByName(
         spark.createDataFrame([("甲乙", 40, "x")], "word string, freq long, tag string"))
     second = segment_runs(frame, prepare_lexicon(read_lexicon(extended)))

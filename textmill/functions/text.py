@@ -53,10 +53,6 @@ def runs(text: Column, pattern: str = RUN_PATTERN) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)
 
 
-def is_han(token: Column) -> Column:
-    return token.rlike(IS_HAN)
-
-
 def keep_min_length(tokens: Column, min_len: int = 2) -> Column:
     """Tokens of at least ``min_len`` code points, order and repeats kept."""
     return F.filter(tokens, lambda t: F.length(t) >= min_len)

@@ -53,7 +53,3 @@ def drop_ascii_tokens(docs: DataFrame, col: str = "tokens") -> DataFrame:
 def drop_empty_documents(docs: DataFrame, col: str = "tokens") -> DataFrame:
     """Remove documents with no token left; they do not count as documents."""
     return docs.where(F.size(col) > 0)
-
-
-def lower_tokens(docs: DataFrame, col: str = "tokens") -> DataFrame:
-    return docs.withColumn(col, F.transform(col, lambda t: F.lower(t)))

@@ -21,12 +21,16 @@ FORMULAS = ("documented", "smoothed", "squared")
 SCORE_PLACES = 9
 
 
+def corpus_totals(clean: DataFrame) -> DataFrame:
+    """One row: ``n_docs`` (N) and ``n_tokens`` (W), all that the scores need."""
+    return clean.agg(F.count(F.lit(1)).alias("n_docs"),
+                     F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("n_tokens"))
+
+
 def corpus_stats(clean: DataFrame) -> DataFrame:
     """One row: ``n_docs`` (N), ``vocab_size`` and ``n_tokens`` (W)."""
-    docs = clean.agg(F.count(F.lit(1)).alias("n_docs"),
-                     F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("n_tokens"))
     vocab = vocabulary(clean).agg(F.count(F.lit(1)).alias("vocab_size"))
-    return docs.crossJoin(vocab).select("n_docs", "vocab_size", "n_tokens")
+    return corpus_totals(clean).crossJoin(vocab).select("n_docs", "vocab_size", "n_tokens")
 
 
 def vocabulary(clean: DataFrame) -> DataFrame:
@@ -77,6 +81,16 @@ def filter_tags(tagged: DataFrame, tags=NOUN_TAGS) -> DataFrame:
     return tagged.where(F.col("tag").isin(list(tags))).select("term", "tag").distinct()
 
 
+def noun_stats(clean: DataFrame, lexicon: DataFrame, tags=NOUN_TAGS) -> DataFrame:
+    """``(term, cf, df)`` of all corpus terms that ``lexicon`` tags as nouns.
+
+    Other terms are left out before the shuffle, and one pass over the tokens
+    gives candidates and counts together.
+    """
+    nouns = lexicon.where(F.col("tag").isin(list(tags))).select(F.col("word").alias("term"))
+    return term_stats(clean).join(broadcast_if_small(nouns), "term", "left_semi")
+
+
 def score_column(formula: str) -> Column:
     """The corpus score of a term from ``cf``, ``df``, ``N`` and ``W`` columns."""
     cf = F.col("cf").cast("double")

@@ -66,14 +66,6 @@ def clean_corpus(docs: DataFrame, profile: HanProfile) -> DataFrame:
     return C.drop_empty_documents(clean_tokens(segmented(docs, profile), profile))
 
 
-def load_clean_corpus(spark: SparkSession, base: str, **kw) -> DataFrame:
-    return clean_corpus(load_corpus(spark, base), HanProfile.load(spark, base, **kw))
-
-
-def empty_tokens_if_null(df: DataFrame, col: str = "tokens") -> DataFrame:
-    return df.withColumn(col, F.coalesce(F.col(col), F.array().cast("array<string>")))
-
-
 def latin_clean_corpus(docs: DataFrame, stopwords: list[str], min_len: int = 2,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Clean tokens of Latin-script text: letter-and-digit runs, lower-cased,

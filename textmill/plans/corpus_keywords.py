@@ -52,7 +52,8 @@ def unknown_word_candidates(tokens: DataFrame, min_count: int = 3, min_pmi: floa
     kept when it occurs at least ``min_count`` times over the corpus and its
     characters stick together, i.e. the pointwise mutual information of its
     first character and the rest is at least ``min_pmi``. Counting is a
-    distributed aggregation with map-side combining.
+    distributed aggregation with map-side combining; each place of a run carries
+    only the characters that a word can take up from there.
     """
     singles = tokens.select("doc_id", F.posexplode("tokens").alias("pos", "tok")).withColumn(
         "single", (F.length("tok") == 1) & F.col("tok").rlike(IS_HAN))
@@ -60,15 +61,12 @@ def unknown_word_candidates(tokens: DataFrame, min_count: int = 3, min_pmi: floa
     # Runs of consecutive single characters get one id per document.
     runs = (singles.withColumn("brk", F.sum(F.when(F.col("single"), 0).otherwise(1)).over(w))
             .where("single")
-            .groupBy("doc_id", "brk").agg(F.array_join(F.transform(
-                F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda x: x["tok"]), "")
-                .alias("run"))
-            .where(F.length("run") >= 2))
-    grams = (runs.select(F.explode(F.sequence(F.lit(2), F.least(F.lit(max_len), F.length("run"))))
-                         .alias("n"), "run")
-             .select("n", "run", F.explode(F.sequence(F.lit(0), F.length("run") - F.col("n")))
-                     .alias("at"))
-             .select(F.substring("run", F.col("at") + 1, F.col("n")).alias("word")))
+            .groupBy("doc_id", "brk").agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("run")))
+    ahead = F.transform(F.array("run.tok"), lambda chars: F.transform(
+        chars, lambda c, i: F.array_join(F.slice(chars, i + 1, max_len), "")))[0]
+    grams = (runs.select(F.explode(ahead).alias("ahead")).where(F.length("ahead") >= 2)
+             .select("ahead", F.explode(F.sequence(F.lit(2), F.length("ahead"))).alias("n"))
+             .select(F.substring(F.col("ahead"), F.lit(1), F.col("n")).alias("word")))
     counts = grams.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
     chars = (singles.where("single").groupBy(F.col("tok").alias("ch"))
              .agg(F.count(F.lit(1)).alias("cf")))
@@ -96,7 +94,7 @@ def segment_unknown_words(spark: SparkSession, base: str, min_count: int = 3,
     """
     profile = HanProfile.load(spark, base)
     docs = cut_lineage(load_corpus(spark, base).select("doc_id", "text"))
-    first = segment_runs(docs, profile.segmenter)
+    first = cut_lineage(segment_runs(docs, profile.segmenter))
     found = unknown_word_candidates(first, min_count, min_pmi)
     known = profile.lexicon.select("word")
     extended = profile.lexicon.unionByName(

@@ -7,9 +7,10 @@ pairs of user and assistant turns instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.operators.terms import NOUN_TAGS
 from textmill.plans import qa
 from textmill.plans.corpus import latin_clean_corpus
 from textmill.plans.topics import dictionary_from_tokens
@@ -28,19 +29,15 @@ SUFFIX_TAGS = [("tion", "n"), ("ción", "n"), ("ung", "n"), ("ment", "n"),
                ("heit", "ni"), ("keit", "nz")]
 
 
-def suffix_tags(vocab: DataFrame) -> DataFrame:
-    """``word, tag`` for every term of ``vocab`` (``term``) by its ending, else ``x``."""
-    tag = F.lit("x")
-    for suffix, value in reversed(SUFFIX_TAGS):
-        tag = F.when(F.col("term").endswith(suffix), F.lit(value)).otherwise(tag)
-    return vocab.select(F.col("term").alias("word"), tag.alias("tag"))
+def suffix_tag(term: Column) -> Column:
+    """The tag of a term by its ending, else ``x``."""
+    return F.coalesce(*[F.when(term.endswith(suffix), F.lit(tag)) for suffix, tag in SUFFIX_TAGS], F.lit("x"))
 
 
 def latin_topic_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     clean = latin_clean_corpus(docs, LATIN_STOPWORDS)
-    vocab = clean.select(F.explode("tokens").alias("term")).distinct()
-    return dictionary_from_tokens(clean, suffix_tags(vocab))
+    return dictionary_from_tokens(clean, suffix_tag(F.col("term")).isin(list(NOUN_TAGS)))
 
 
 def conversation_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,12 +65,13 @@ def conversation_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Da
 
 def conversation_kb_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries, questions = conversation_tables(spark, sf_dir)
-    # IDF over all user turns, repeated texts and empty turns included.
+    # IDF over all user turns, repeated texts and empty turns included. Every term
+    # of a question thus has one, and the fallback value is never used.
     tokens = qa.latin_tokenize(questions, ["question_id"], "question")
     idf = qa.corpus_idf(tokens, "question_id")
-    from textmill.sources.wordlists import median_idf
+    no_fallback = spark.createDataFrame([(0.0,)], "median_idf double")
     profile = qa.TextProfile(tokenize=qa.latin_tokenize, stopwords=LATIN_STOPWORDS,
-                             idf=idf, default_idf=median_idf(idf))
+                             idf=idf, default_idf=no_fallback)
     index = qa.index_entries(entries, profile)
     return qa.answer(questions, index, profile).select(
         "question_id", "entry_id", "score", "answer", "answered")

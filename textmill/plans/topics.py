@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import clean as C
@@ -108,7 +108,7 @@ def clean_corpus_job(spark: SparkSession, base: str, out_dir: str | None = None)
     and the returned DataFrame read from it.
     """
     out_dir = out_dir or new_run_dir(spark, "clean_corpus")
-    clean, _ = load_clean(spark, base)
+    clean = clean_corpus(load_corpus(spark, base), HanProfile.load(spark, base))
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean_corpus")
     stored = spark.read.parquet(f"{out_dir}/clean_corpus")
     io.write_tokens(stored, f"{out_dir}/tokens")
@@ -157,8 +157,11 @@ def filter_nouns(spark: SparkSession, base: str, tags=T.NOUN_TAGS) -> DataFrame:
 def scored_candidates(clean: DataFrame, profile: HanProfile, formula: str = "documented",
                       drop_last_token: bool = False) -> DataFrame:
     """``term, cf, df, score`` of every noun candidate."""
-    counts = T.document_frequency(clean, noun_candidates(clean, profile), drop_last_token)
-    return T.score_terms(counts, T.corpus_stats(clean), formula)
+    if drop_last_token:  # a term that only ever comes last stays a candidate, with zero counts
+        counts = T.document_frequency(clean, noun_candidates(clean, profile), drop_last_token)
+    else:
+        counts = T.noun_stats(clean, profile.lexicon)
+    return T.score_terms(counts, T.corpus_totals(clean), formula)
 
 
 def corpus_tfidf(spark: SparkSession, base: str, formula: str = "documented",
@@ -195,14 +198,14 @@ def restrict_to_terms(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 def noun_counts(clean: DataFrame, profile: HanProfile) -> DataFrame:
-    return T.term_counts(clean, noun_candidates(clean, profile))
+    return T.noun_stats(clean, profile.lexicon).select("term", "cf")
 
 
 def noun_term_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Noun counts, exported as ``term cf`` lines in descending count order."""
     out_dir = out_dir or new_run_dir(spark, "noun_term_counts")
     clean, profile = load_clean(spark, base)
-    counts = noun_counts(clean, profile)
+    counts = cut_lineage(noun_counts(clean, profile))
     io.write_term_values(counts, "cf", f"{out_dir}/term_counts", T.count_order())
     return counts
 
@@ -222,8 +225,8 @@ def rank_by_score(spark: SparkSession, base: str, formula: str = "documented") -
 def formula_overlap(spark: SparkSession, base: str, size: int = DICTIONARY_STOP) -> DataFrame:
     """How many of the top ``size`` terms the three score formulas share."""
     clean, profile = load_clean(spark, base)
-    counts = cut_lineage(T.document_frequency(clean, noun_candidates(clean, profile)))
-    stats = T.corpus_stats(clean)
+    counts = cut_lineage(T.noun_stats(clean, profile.lexicon))
+    stats = T.corpus_totals(clean)
     slices = {f: T.select_dictionary(T.score_terms(counts, stats, f), 0, size)
               .select("term").withColumn("f_" + f, F.lit(True))
               for f in T.FORMULAS}
@@ -271,19 +274,13 @@ def _decimal_text(col: str):
     return F.col(col).cast("decimal(38,18)").cast("string")
 
 
-MAX_DICTIONARY = 1_000_000
-
-
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
     """One term per line in ``term_id`` order, no final newline.
 
-    A dictionary is a rank slice of bounded size; its size is checked
-    before the terms are written as one file.
+    A dictionary is a rank slice, as long as its caller asked for.
     """
-    rows = dictionary.orderBy("term_id").select("term").limit(MAX_DICTIONARY + 1).collect()
-    if len(rows) > MAX_DICTIONARY:
-        raise ValueError(f"dictionary larger than {MAX_DICTIONARY} terms")
-    io.write_bounded_lines(dictionary.sparkSession, [r["term"] for r in rows], path)
+    rows = dictionary.orderBy("term_id").select("term").toLocalIterator()
+    io.write_one_file(dictionary.sparkSession, (r["term"] for r in rows), path)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -294,9 +291,8 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def save_term_statistics(clean: DataFrame, profile: HanProfile, path: str) -> None:
     """Store ``term, cf, df`` of the candidates and the corpus totals."""
-    T.document_frequency(clean, noun_candidates(clean, profile)).write.mode(
-        "overwrite").parquet(f"{path}/terms")
-    T.corpus_stats(clean).write.mode("overwrite").parquet(f"{path}/totals")
+    T.noun_stats(clean, profile.lexicon).write.mode("overwrite").parquet(f"{path}/terms")
+    T.corpus_totals(clean).write.mode("overwrite").parquet(f"{path}/totals")
 
 
 def score_saved(spark: SparkSession, path: str) -> DataFrame:
@@ -371,13 +367,14 @@ def write_matrix(counts: DataFrame, path: str) -> None:
 def export_matrix(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Dense dictionary-term counts per clean document, exported as text.
 
-    The dictionary is first written as ``topic_dictionary`` does and read
-    back from that file.
+    Uses the dictionary that ``topic_dictionary`` wrote to ``out_dir``, or first
+    writes one there.
     """
     out_dir = out_dir or new_run_dir(spark, "export_matrix")
     clean, profile = load_clean(spark, base)
-    write_dictionary(T.select_dictionary(scored_candidates(clean, profile), DICTIONARY_START, DICTIONARY_STOP),
-                     f"{out_dir}/dictionary")
+    if not is_saved(spark, f"{out_dir}/dictionary"):
+        write_dictionary(T.select_dictionary(scored_candidates(clean, profile), DICTIONARY_START, DICTIONARY_STOP),
+                         f"{out_dir}/dictionary")
     dictionary = read_dictionary(spark, f"{out_dir}/dictionary")
     counts = dense_counts(vectorize(clean, dictionary))
     write_matrix(counts, f"{out_dir}/matrix")
@@ -396,10 +393,10 @@ def prepare_topics(spark: SparkSession, base: str, start: int = DICTIONARY_START
     clean, profile = load_clean(spark, base)
     io.write_tokens(clean, f"{out_dir}/tokens")
     io.write_lines(T.vocabulary(clean), "term", f"{out_dir}/vocabulary")
-    counts = cut_lineage(T.document_frequency(clean, noun_candidates(clean, profile)))
+    counts = cut_lineage(T.noun_stats(clean, profile.lexicon))
     io.write_term_values(counts.select("term", "cf"), "cf", f"{out_dir}/term_counts",
                          T.count_order())
-    scored = T.score_terms(counts, T.corpus_stats(clean), "documented")
+    scored = cut_lineage(T.score_terms(counts, T.corpus_totals(clean), "documented"))
     write_scores(scored, f"{out_dir}/term_scores")
     dictionary = cut_lineage(T.select_dictionary(scored, start, stop))
     write_dictionary(dictionary, f"{out_dir}/dictionary")
@@ -518,18 +515,13 @@ def dictionary_export(spark: SparkSession, base: str, out_dir: str | None = None
 
 # ---------------------------------------------------------------- any token profile
 
-def tagged_candidates(clean: DataFrame, tags: DataFrame, allowed=T.NOUN_TAGS) -> DataFrame:
-    """Vocabulary terms whose tag in ``tags`` (``word, tag``) is allowed."""
-    return T.filter_tags(T.tag_vocabulary(T.vocabulary(clean), tags), allowed)
-
-
-def dictionary_from_tokens(clean: DataFrame, tags: DataFrame, start: int = DICTIONARY_START,
+def dictionary_from_tokens(clean: DataFrame, is_noun: Column, start: int = DICTIONARY_START,
                            stop: int = DICTIONARY_STOP, formula: str = "documented") -> DataFrame:
-    """The topic dictionary of any clean corpus ``doc_id, tokens`` and tag table.
+    """The topic dictionary of any clean corpus ``doc_id, tokens``.
 
-    The clean corpus is materialised once; vocabulary, counts and totals all
-    read it.
+    ``is_noun`` tells from the column ``term`` whether a term is a candidate.
+    The clean corpus is materialised once, for counts and totals.
     """
     clean = cut_lineage(clean)
-    counts = T.document_frequency(clean, tagged_candidates(clean, tags))
-    return T.select_dictionary(T.score_terms(counts, T.corpus_stats(clean), formula), start, stop)
+    counts = T.term_stats(clean).where(is_noun)
+    return T.select_dictionary(T.score_terms(counts, T.corpus_totals(clean), formula), start, stop)

@@ -9,6 +9,9 @@ single task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +25,13 @@ def write_lines(df: DataFrame, line: Column | str, path: str,
     ordered.select(line_col.alias("value")).write.mode(mode).text(path)
 
 
-def write_bounded_lines(spark: SparkSession, lines: list[str], path: str) -> None:
-    """Write a short list of lines as one file with no final newline.
+def write_one_file(spark: SparkSession, lines: Iterable[str], path: str) -> None:
+    """Write lines as one file with no final newline.
 
     The folder holds a single part file, replaced on every write.
 
-    Only for inputs of proven small size, such as a dictionary rank slice:
-    the lines are already on the driver and are written through the Hadoop
+    The lines pass through the driver a few thousand at a time, so this is for
+    small results such as a dictionary. They are written through the Hadoop
     file system of ``path``, so any shared storage works.
     """
     jvm = spark.sparkContext._jvm
@@ -37,8 +40,11 @@ def write_bounded_lines(spark: SparkSession, lines: list[str], path: str) -> Non
     fs = folder.getFileSystem(conf)
     fs.mkdirs(folder)
     stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.txt"), True)
+    lines, between = iter(lines), ""
     try:
-        stream.write(bytearray("\n".join(lines).encode("utf-8")))
+        while block := list(islice(lines, 10_000)):
+            stream.write(bytearray((between + "\n".join(block)).encode("utf-8")))
+            between = "\n"
     finally:
         stream.close()
     fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
