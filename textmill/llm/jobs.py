@@ -6,11 +6,13 @@ table, and returns one row per row of it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm import (decontamination, language_model, mixing, personal_data, quality, secrets, sharding,
-                          simhash, toxicity)
+                          shingle_join, simhash, token_alignment, toxicity)
 from textmill.session import cut_lineage
 from textmill.sources.tables import read_table
 
@@ -125,3 +127,18 @@ def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return base.select("doc_id", *_numbers(F.col("b"), secrets.KINDS[:3]),
                        F.sha2(_listed(F.col("b"), secrets.KINDS), 256).alias("base_sha256"),
                        _listed(F.col("s"), secrets.KINDS).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut every document, and how usual their links are.
+
+    ``tokenizers`` is the folder of the two vocabulary files, by default that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = token_alignment.read_tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return token_alignment.rate_links(read_table(spark, tables, "documents"), files)
+
+
+def join_similar_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of every document that shares four fifths of its five-word shingles with another."""
+    return shingle_join.similar_groups(read_table(spark, tables, "documents"))
