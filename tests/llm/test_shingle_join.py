@@ -78,4 +78,4 @@ def test_similar_sets_share_an_entry(percent):
             continue
         share = rng.choice([0, 0.5, 0.9, 1])
         frequent = lambda s: (s % np.uint64(1000)) < np.uint64(int(1000 * share))
-        assert len(np.intersect1d(shingle_join.index_entries(a, frequent(a), percent), shingle_join.index_entries(b, frequent(b), percent)))
+        assert len(np.intersect1d(shingle_join.index_entries(a, frequent(a), percent)[0], shingle_join.index_entries(b, frequent(b), percent)[0]))

@@ -9,9 +9,9 @@ threshold. The join is exact and never compares all pairs:
   shingles are dealt into small classes and indexed by pairs from one class; a
   class of ``c`` shingles counts for ``c - 1``. The prefix is extended until it counts
   for ``m + 1``. Then similar texts have an entry in common.
-* Texts that share an entry are compared with one of them, and the links found
-  connect most of each group. Only texts that share an entry but are still in
-  different groups are then compared with each other.
+* Texts that share entries are compared with one of them, in a few turns, and the
+  links found connect most of each group. Only texts that share an entry but are
+  still in different groups are then all compared with each other.
 
 Texts with equal sets are one node from the start. A node is the 64-bit hash of its set.
 """
@@ -29,19 +29,23 @@ from pyspark.sql import functions as F
 
 from textmill.llm.batches import text_blocks
 from textmill.llm.links import components
-from textmill.session import broadcast_if_small, cut_lineage
+from textmill.session import broadcast_if_small, cut_lineage, new_run_dir
 
 # A shingle found in more texts than this is frequent.
 FREQUENT = 40
 # Bytes of frequent shingles that are sent to every task; more are joined to their texts.
 MAX_SENT_BYTES = 32 << 20
-ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+# Texts are compared with leads until the pairs left to compare are at most this many times the index entries.
+ENOUGH = 4
+ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+# An odd factor for each place of a word in its shingle.
+PLACES = [xxhash.xxh3_64_intdigest(k.to_bytes(2, "little")) | 1 for k in range(64)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Numbers whose every bit depends on all bits of ``x``."""
-    x = (x ^ (x >> np.uint64(32))) * ODD[3]
-    x = (x ^ (x >> np.uint64(29))) * ODD[4]
+    x = (x ^ (x >> np.uint64(32))) * ODD[0]
+    x = (x ^ (x >> np.uint64(29))) * ODD[1]
     return x ^ (x >> np.uint64(32))
 
 
@@ -57,8 +61,13 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     n = max(1, len(words) - width + 1)
     total = np.full(n, min(len(words), width), np.uint64)
     for k in range(min(width, len(words))):
-        total = mixed(total + hashes[k:k + n] * ODD[k % len(ODD)])
-    return np.unique(total)
+        total += hashes[k:k + n] * np.uint64(PLACES[k])
+    return _distinct(mixed(total))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.diff(values, prepend=~values[:1]) != 0]
 
 
 def missing(n: int, percent: int) -> int:
@@ -66,20 +75,21 @@ def missing(n: int, percent: int) -> int:
     return n - -(-n * percent // 100)
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     """Entries under which a set is indexed: any other set of this similarity has one of them too.
 
     ``frequent`` marks the frequent shingles. Sets too small to be similar to a different one have none.
+    Also tells whether all entries are single shingles.
     """
     n = len(shingles)
     need = missing(n, percent) + 1
     # The larger of two similar sets has this many shingles at most.
     largest = n * 100 // percent
     if largest == n:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), True
     rare = shingles[~frequent]
     if len(rare) >= need:
-        return rare[:need]
+        return rare[:need], True
     rest, entries = shingles[frequent], [rare]
     mark = mixed(rest)
     # Classes depend on the size, in powers of two. Sets near a boundary are indexed for both sides.
@@ -96,7 +106,7 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> n
             if not same.any():
                 break
             entries.append(mixed(rest[a[same]] * ODD[0] + rest[b[same]] * ODD[1] + np.uint64(level)))
-    return np.concatenate(entries)
+    return np.concatenate(entries), False
 
 
 def _per_block(docs: DataFrame, work, schema: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -186,20 +196,29 @@ def mark_frequent(docs: DataFrame, keys: DataFrame, width: int, shift: int, max_
         "own", F.array().cast("array<long>")).alias("own")), None
 
 
+def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted list."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
 def entries(marked: DataFrame, sent: np.ndarray | None, width: int, percent: int, shift: int) -> DataFrame:
-    """``entry, node, n``: all index entries of every text."""
+    """``entry, node, n, single``: all index entries of every text."""
     def work(texts, own):
-        rows, nodes, sizes = [], [], []
+        rows, nodes, sizes, single = [], [], [], []
         for text, mine in zip(texts, own):
             shingles = shingle_set(text, width)
-            known = sent if sent is not None else np.array(mine.as_py(), np.int64)
-            rows.append(index_entries(shingles, np.isin(_signed(shingles >> np.uint64(shift)), known), percent))
+            known = sent if sent is not None else np.sort(np.array(mine.as_py(), np.int64))
+            found, plain = index_entries(shingles, _is_in(_signed(shingles >> np.uint64(shift)), known), percent)
+            rows.append(found)
+            single.append(plain)
             nodes.append(node_of(shingles))
             sizes.append(len(shingles))
         many = list(map(len, rows))
-        yield _signed(np.concatenate(rows)), np.repeat(_signed(nodes), many), np.repeat(sizes, many)
+        yield _signed(np.concatenate(rows)), np.repeat(_signed(nodes), many), np.repeat(sizes, many), np.repeat(single, many)
 
-    return _per_block(marked, work, "entry long, node long, n long", ("own",))
+    return _per_block(marked, work, "entry long, node long, n long, single boolean", ("own",))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
@@ -217,32 +236,71 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, width: int, p
         100 * both >= percent * (F.size("in_a") + F.size("in_b") - both)).select("a", "b").distinct()
 
 
+def _in_groups(met: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``met`` with the group (``root``) that each node is in, as far as ``links`` tell."""
+    if links is None:
+        return met.withColumn("root", F.col("node"))
+    roots = components(links).select(F.col("node").alias("k"), "root")
+    return met.join(roots, F.col("node") == F.col("k"), "left").select(*met.columns, F.coalesce("root", "node").alias("root"))
+
+
+def _leads(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """``a, b``: each node with the lead of another group that it meets most often, if it meets it often.
+
+    Every entry is led by the first of its nodes in an order that is new in each turn.
+    """
+    first = grouped.groupBy(F.col("entry").alias("e")).agg(F.min(F.struct(
+        F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("lead"))
+    votes = grouped.join(first, F.col("entry") == F.col("e")).where(F.col("root") != F.col("lead.root")).groupBy(
+        "node", "n", F.col("lead.node").alias("lead")).count()
+    return votes.where(F.col("count") * 1000 >= F.col("n") * (100 - percent)).groupBy(F.col("node").alias("a")).agg(
+        F.max_by("lead", F.struct("count", "lead")).alias("b"))
+
+
+def _still_to_compare(grouped: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all nodes of different groups that have an entry in common and may be similar.
+
+    With single shingles as entries, similar sets have many in common: all but those
+    that the rest of the smaller prefix's set could make up for.
+    """
+    side = lambda x: grouped.select("entry", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "single")])
+    least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    pairs = side("a").join(side("b"), "entry").where((F.col("root_a") < F.col("root_b")) & (least * 100 >= most * percent)).groupBy(
+        "node_a", "node_b", "n_a", "n_b", "single_a", "single_b").count()
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    behind = F.ceil(most * percent / 100) - 1
+    return pairs.where(~(F.col("single_a") & F.col("single_b")) | (F.col("count") + behind >= needed)).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def link_sets(docs: DataFrame, owners: DataFrame, width: int, percent: int, frequent: int = FREQUENT,
               max_bytes: int = MAX_SENT_BYTES) -> DataFrame:
     """``node, root`` for every node that is similar to another; ``docs`` holds a text of each node (``id, t``)."""
+    spark = docs.sparkSession
     shift = key_shift(owners.agg(F.sum("n")).first()[0] or 0)
     keys = cut_lineage(frequent_shingles(docs, width, shift, frequent))
-    index = entries(*mark_frequent(docs, keys, width, shift, max_bytes), width, percent, shift)
-    shared = cut_lineage(index.groupBy("entry").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select(
-        F.col("entry").alias("e"), "lead"))
-    met = cut_lineage(index.join(broadcast_if_small(shared), F.col("entry") == F.col("e")).select("entry", "node", "n", "lead").distinct())
-
-    # Each text is compared with the one that it meets most often.
-    votes = met.where("node <> lead").groupBy("node", "lead").count()
-    first = cut_lineage(votes.groupBy(F.col("node").alias("a")).agg(F.max_by("lead", F.struct("count", "lead")).alias("b")))
-    links = cut_lineage(verified(first, docs, owners, width, percent))
-    roots = components(links).select(F.col("node").alias("k"), "root")
-
-    # Texts that share an entry and are in different groups still have to be compared.
-    grouped = cut_lineage(met.join(roots, F.col("node") == F.col("k"), "left").select(
-        "entry", "node", "n", F.coalesce("root", "node").alias("root")))
-    split = grouped.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
-    rest = grouped.join(split, "entry", "left_semi")
-    a = rest.select("entry", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    b = rest.select("entry", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    second = cut_lineage(a.join(b, "entry").where((F.col("root_a") < F.col("root_b")) & alike).select("a", "b").distinct())
-    return components(links.unionAll(verified(second, docs, owners, width, percent)))
+    folder = new_run_dir(spark, "shingle-index")
+    entries(*mark_frequent(docs, keys, width, shift, max_bytes), width, percent, shift).write.parquet(folder)
+    index = spark.read.parquet(folder)
+    shared = cut_lineage(index.groupBy(F.col("entry").alias("e")).agg(F.min("node").alias("low"), F.max("node").alias("high")).where(
+        "low < high").select("e"))
+    met = cut_lineage(index.join(broadcast_if_small(shared), F.col("entry") == F.col("e"), "left_semi").distinct())
+
+    links, turn, rows = None, 0, met.count()
+    while True:
+        grouped = _in_groups(met, links)
+        split = grouped.groupBy("entry", "root").count().groupBy(F.col("entry").alias("e")).agg(
+            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within")).where("all * all > within")
+        grouped = cut_lineage(grouped.join(split, F.col("entry") == F.col("e")).drop("e"))
+        pairs = grouped.select("entry", F.expr("all * all - within").alias("pairs")).distinct().agg(F.sum("pairs")).first()[0] or 0
+        grouped = grouped.drop("all", "within")
+        if turn and (pairs <= ENOUGH * rows or not found):
+            break
+        new = cut_lineage(verified(cut_lineage(_leads(grouped, turn, percent)), docs, owners, width, percent))
+        found, turn = new.count(), turn + 1
+        links = new if links is None else links.unionAll(new)
+    rest = cut_lineage(_still_to_compare(grouped, percent))
+    return components(links.unionAll(verified(rest, docs, owners, width, percent)))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
