@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from textmill.operators.segment import best_split, prepare_lexicon, segment_runs
+from textmill.operators.segment import best_split, build_trie, prepare_lexicon, segment_runs, split_run
 from textmill.sources.wordlists import read_lexicon
 
 LEXICON = [("游戏", 100, "n"), ("玩家", 80, "n"), ("音乐", 90, "n"), ("音乐节", 20, "n"),
@@ -114,3 +114,26 @@ def test_runs_without_any_lexicon_word_stay(spark):
     docs = spark.createDataFrame([(1, "甲乙，丙"), (2, "丁游戏")], "doc_id long, text string")
     got = {r["doc_id"]: r["tokens"] for r in segment_runs(docs, lex).collect()}
     assert got == {1: ["甲", "乙", "丙"], 2: ["丁", "游戏"]}
+
+
+def test_trie_and_join_give_the_same_splits(spark):
+    """A lexicon that is sent as a trie, and one matched by a join, among them a very long word."""
+    rng = random.Random(8)
+    words = {"".join(rng.choice("甲乙丙丁𠀀") for _ in range(rng.randint(1, 4))): rng.randint(1, 9) for _ in range(60)}
+    lexicon = read_lexicon(lexicon_df(spark, [(w, n, "n") for w, n in (words | {"甲乙" * 30: 2}).items()]))
+    texts = ["".join(rng.choice("甲乙丙丁𠀀戊，a1") for _ in range(rng.randint(0, 80))) for _ in range(80)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([None, "甲乙" * 31, *texts])], "doc_id long, text string")
+    by_trie, by_join = prepare_lexicon(lexicon), prepare_lexicon(lexicon, max_bytes=0)
+    assert by_trie.sent is not None and by_join.sent is None
+    got = {r["doc_id"]: r["tokens"] for r in segment_runs(docs, by_trie).collect()}
+    assert got == {r["doc_id"]: r["tokens"] for r in segment_runs(docs, by_join).collect()}
+
+
+def test_trie_splits_match_brute_force():
+    rng = random.Random(6)
+    for _ in range(300):
+        words = {"".join(rng.choice("甲乙丙丁戊") for _ in range(rng.randint(1, 3))): rng.randint(1, 9) for _ in range(8)}
+        total = sum(words.values()) + 3
+        run = "".join(rng.choice("甲乙丙丁戊") for _ in range(rng.randint(1, 8)))
+        trie = build_trie({w: math.log(n) - math.log(total) for w, n in words.items()})
+        assert split_run(run, trie, -math.log(total)) == brute_force(run, words, total)

@@ -5,21 +5,23 @@ each unspaced Han run is split into lexicon words or single characters so
 that the sum of ``ln(freq / total)`` over the pieces is largest; among equal
 sums the longer first piece wins, then the same rule on the rest.
 
-The whole step is narrow once documents are partitioned by ``doc_id``:
-candidate pieces are generated per run occurrence, matched against the
-broadcast lexicon (a bounded table whose size is checked), and only the
-small right-to-left dynamic programme over each run's matched pieces runs
-in an Arrow-batched pandas helper. All groupings are by
-``doc_id`` plus finer keys, which the existing partitioning already
-satisfies, so no corpus-sized shuffle is added.
+The lexicon goes to every task as a trie. From each place of a run the trie is
+followed for as long as a lexicon word can go on, so no piece is built that is
+not the start of a word, and one long word costs only the texts that hold its
+beginning. The step is narrow: each text is split where it lies. A lexicon too
+large to send is matched by a join instead, one row for each possible piece.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
+
+from pyspark import Broadcast
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 from textmill.functions.text import IS_HAN, RUN_PATTERN, runs
 from textmill.session import broadcast_if_small, ship_by_value
 
+# A lexicon whose words take up to this many bytes is sent to every task.
+MAX_TRIE_BYTES = 4 << 20
+
 
 def tokenize_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   pattern: str = RUN_PATTERN) -> DataFrame:
@@ -43,24 +48,84 @@ class SegmentLexicon:
     words: DataFrame  # word, logp
     ln_total: float
     max_len: int
+    sent: Broadcast | None  # {word: logp}, unless the lexicon is too large
 
 
-def prepare_lexicon(lexicon: DataFrame) -> SegmentLexicon:
+def prepare_lexicon(lexicon: DataFrame, max_bytes: int = MAX_TRIE_BYTES) -> SegmentLexicon:
     """Build the matching table from a cleaned lexicon (``read_lexicon``).
 
     ``total`` is the sum of all entries' frequencies; only all-Han words can
-    match inside a Han run. Two scalars are read back: the total and the
-    longest Han word, which bounds the candidate pieces per position.
+    match inside a Han run. Words of up to ``max_bytes`` in all are read back and
+    sent to the tasks; beyond that, the longest word bounds the candidate
+    pieces per position of the join.
     """
     han = F.col("word").rlike(IS_HAN)
     stats = lexicon.agg(
         F.sum("freq").alias("total"),
-        F.max(F.when(han, F.length("word"))).alias("max_len")).first()
+        F.max(F.when(han, F.length("word"))).alias("max_len"),
+        F.sum(F.when(han, F.octet_length("word"))).alias("bytes")).first()
     total = float(stats["total"] or 1.0)
     ln_total = math.log(total)
     words = lexicon.where(han).select(
         "word", (F.log(F.col("freq").cast("double")) - F.lit(ln_total)).alias("logp"))
-    return SegmentLexicon(broadcast_if_small(words), ln_total, int(stats["max_len"] or 1))
+    max_len = int(stats["max_len"] or 1)
+    if (stats["bytes"] or 0) > max_bytes:
+        return SegmentLexicon(broadcast_if_small(words), ln_total, max_len, None)
+    sent = lexicon.sparkSession.sparkContext.broadcast({r["word"]: r["logp"] for r in words.collect()})
+    return SegmentLexicon(words, ln_total, max_len, sent)
+
+
+def build_trie(words: dict[str, float]) -> dict:
+    """Nested dictionaries by character; a word's log probability lies under the empty key of its last one."""
+    trie: dict = {}
+    for word, logp in words.items():
+        node = trie
+        for char in word:
+            node = node.setdefault(char, {})
+        node[""] = logp
+    return trie
+
+
+def split_run(run: str, trie: dict, single_logp: float) -> list[str]:
+    """Most probable split of ``run`` into words of the trie and single characters.
+
+    Works from right to left: the best value of a suffix is the largest
+    ``logp + best(rest)``, equal values going to the longer piece. A character that
+    is no word counts with ``single_logp``, the log probability of frequency 1.
+    """
+    n = len(run)
+    value, choice = [0.0] * (n + 1), [1] * n
+    for i in range(n - 1, -1, -1):
+        node = trie.get(run[i])
+        best = (single_logp if node is None else node.get("", single_logp)) + value[i + 1]
+        end = i + 1
+        while node is not None and end < n:
+            node = node.get(run[end])
+            end += 1
+            if node is not None and "" in node and (total := node[""] + value[end]) >= best:
+                best, choice[i] = total, end - i
+        value[i] = best
+    pieces, i = [], 0
+    while i < n:
+        pieces.append(run[i:i + choice[i]])
+        i += choice[i]
+    return pieces
+
+
+def _split_by_trie(found, han, lex: SegmentLexicon):
+    """Column of tokens from a column of runs and one that marks the Han runs among them."""
+    ship_by_value(__name__)
+    sent, single_logp = lex.sent, -lex.ln_total
+
+    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        trie = build_trie(sent.value)
+        for texts, marks in batches:
+            yield pa.array([[piece for run, is_han in zip(rs or [], hs or [])
+                             for piece in (split_run(run, trie, single_logp) if is_han else [run])]
+                            for rs, hs in zip(texts.to_pylist(), marks.to_pylist())], pa.list_(pa.string()))
+
+    # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
+    return F.arrow_udf(split, "array<string>").asNondeterministic()(found, han)
 
 
 def best_split(run: str, starts, lengths, logps, single_logp: float | None = None) -> list[str]:
@@ -163,12 +228,22 @@ def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] =
     runs, in text order. Rows without runs get an empty array. ``id_col`` may
     name several key columns. ``pattern`` may add further kinds of runs
     (kept whole), such as sentence breaks.
+    """
+    keys = [id_col] if isinstance(id_col, str) else list(id_col)
+    if lex.sent is not None:
+        found = docs.select(*keys, runs(F.col(text_col), pattern).alias("_runs"))
+        han = F.transform("_runs", lambda run: run.rlike(IS_HAN))
+        return found.select(*keys, _split_by_trie(F.col("_runs"), han, lex).alias("tokens"))
+    return _segment_by_join(docs, lex, keys, text_col, pattern)
+
+
+def _segment_by_join(docs: DataFrame, lex: SegmentLexicon, keys: list[str], text_col: str, pattern: str) -> DataFrame:
+    """``segment_runs`` with a lexicon too large to send.
 
     The runs of a text are gathered back into its row before the dynamic
     programme runs, so the Python step is the last one and no regrouping
     (and no shuffle) follows it.
     """
-    keys = [id_col] if isinstance(id_col, str) else list(id_col)
     run_rows = (docs.select(*keys, F.posexplode_outer(runs(F.col(text_col), pattern))
                             .alias("pos", "run"))
                 .withColumn("is_han", F.col("run").rlike(IS_HAN)))
