@@ -1,4 +1,9 @@
+import math
 import random
+import time
+from collections import Counter
+
+import pytest
 
 from textmill.llm import toxicity
 
@@ -40,6 +45,52 @@ def test_held_out_documents_are_told_apart(spark):
     assert kept.columns == docs.columns and kept.where("toxic = 1").count() == 0 and kept.count() == 500
 
 
+def by_hand(rows):
+    """Log-odds of the features that enter the lexicon, from (text, toxic) without copies."""
+    bad, good = Counter(), Counter()
+    for text, toxic in rows:
+        (bad if toxic else good).update(toxicity.features(text.encode()))
+    n_bad = sum(t for _, t in rows)
+    n_good, out = len(rows) - n_bad, {}
+    for f in bad:
+        prior = 0.1 * (bad[f] + good[f])
+        odds = [math.log((c + prior) / (n + 0.1 * len(rows) - c - prior)) for c, n in ((bad[f], n_bad), (good[f], n_good))]
+        delta = odds[0] - odds[1]
+        z = delta / math.sqrt(1 / (bad[f] + prior) + 1 / (good[f] + prior))
+        if delta >= 3 and z >= math.sqrt(2 * math.log(n_bad + 1)):
+            out[f] = delta
+    return out
+
+
+@pytest.mark.parametrize("one_in", [10, 3, 2])
+def test_learning_at_any_share_of_toxic_labels(spark, one_in):
+    """The lexicon is that of a plain count, and holds the planted word (made up for the test)."""
+    rng = random.Random(one_in)
+    rows = []
+    for k in range(300):
+        words = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.randrange(90)}" for _ in range(40)]
+        if k % one_in == 0:
+            words[rng.randrange(40)] = "zorkel"
+        rows.append((k, " ".join(words), int(k % one_in == 0)))
+    docs = spark.createDataFrame(rows + [(1000 + k, t + " end", y) for k, t, y in rows[:9]], "doc_id long, text string, toxic int")
+    got = toxicity.learn_lexicon(docs.drop("toxic"), docs.drop("text")).scores
+    assert got == pytest.approx(by_hand([(t, y) for _, t, y in rows])) and "zorkel" in got
+
+
+def test_clean_texts_without_words(spark):
+    docs = spark.createDataFrame([(k, "zork zork" if k % 2 else " .") for k in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) toxic")
+    assert toxicity.learn_lexicon(docs, labels).scores == {}
+
+
+def test_scan_is_linear():
+    """Falling totals once made each hit look back over all earlier ones."""
+    hits = [(k * 100, 1.0) for k in range(200_000)]
+    start = time.process_time()
+    assert len(toxicity.maximal_segments(hits, 0.02)) == len(hits)
+    assert time.process_time() - start < 10
+
+
 def test_odd_rows(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (2, ""), (None, "zork"), (3, "é" * 200000)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (2, 1), (2, 0), (None, 1)], "doc_id long, toxic int")

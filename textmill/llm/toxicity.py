@@ -29,6 +29,8 @@ from textmill.session import cut_lineage
 STEM = 4
 # What a word outside the lexicon takes from the score of a passage.
 LOSS = 0.02
+# Weight of the Dirichlet prior, as a share of the documents.
+PRIOR = 0.1
 PASSAGES = "struct<score:double,passages:array<struct<start:long,end:long,score:double>>>"
 
 
@@ -44,9 +46,10 @@ def features(text: bytes | None) -> list[str]:
 
 
 def family(text: bytes | None) -> int:
-    """The smallest hash of three successive words: nearly always the same in near copies, and only there."""
+    """A hash of the four smallest hashes of three successive words: mostly the same in near copies, and only there."""
     words = (text or b"").lower().split()
-    return min(map(xxhash.xxh32_intdigest, map(b" ".join, zip(words, words[1:] + [b""], words[2:] + [b"", b""]))), default=0)
+    grams = set(map(xxhash.xxh64_intdigest, map(b" ".join, zip(words, words[1:] + [b""], words[2:] + [b"", b""]))))
+    return xxhash.xxh32_intdigest(str(sorted(grams)[:4]))
 
 
 @dataclass
@@ -84,25 +87,28 @@ def maximal_segments(hits: list[tuple[int, float]], loss: float) -> list[tuple[i
 
     ``hits`` are the places with positive scores; every place between them
     scores ``-loss``. Each candidate keeps the running total before and after
-    it, and is joined to an earlier one when the two score more together.
+    it, and is joined to an earlier one when the two score more together. It also
+    keeps the last earlier one with a smaller total before it, so that no search
+    passes the same candidates again.
     """
-    done: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    done: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, earlier one
     total, place = 0.0, -1
     for k, score in hits:
         total -= loss * (k - place - 1)
         first, before = k, total
         total += score
         place = k
+        j = len(done) - 1
         while True:
-            j = len(done) - 1
             while j >= 0 and done[j][2] >= before:
-                j -= 1
+                j = done[j][4]
             if j < 0 or done[j][3] >= total:
                 break
-            first, before = done[j][0], done[j][2]
+            first, _, before, _, earlier = done[j]
             del done[j:]
-        done.append((first, k, before, total))
-    return [(a, b, after - before) for a, b, before, after in done]
+            j = earlier
+        done.append((first, k, before, total, j))
+    return [(a, b, after - before) for a, b, before, after, _ in done]
 
 
 def _decay(gains: list[tuple[float, float]], loss: float) -> float:
@@ -125,8 +131,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "toxic", max_labelled: int = 20_000, min_odds: float = 3.0) -> ToxicLexicon:
     """Learn from at most ``max_labelled`` labelled documents, chosen by a hash of their ids.
 
-    Copies and near copies count once, and a feature once per document. Rows without
-    label are not used; without documents of both classes the lexicon is empty.
+    Near copies count once, by the row with the smallest id, and a feature once per document.
+    Rows without label are not used; without words in documents of both classes the lexicon is
+    empty. The prior weighs as much as ``PRIOR`` of the documents, however many of them are toxic.
     A feature enters it with log-odds of ``min_odds`` that are further above
     zero than chance takes the luckiest of many features, ``sqrt(2 ln n)``
     standard errors for ``n`` toxic documents.
@@ -136,7 +143,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t")).join(
         F.broadcast(chosen), F.col("id") == F.col("i"))
     families = per_text(lambda ts: [family(t) for t in ts], "long")
-    found = texts.groupBy(families(F.col("t")).alias("h")).agg(F.max("toxic").alias("toxic"), F.first("t").alias("t"))
+    found = texts.groupBy(families(F.col("t")).alias("h")).agg(F.min_by(F.struct("toxic", "t"), F.struct("id", "t")).alias("one")).select("one.*")
     listed = per_text(lambda ts: [["", *features(t)] for t in ts], "array<string>")
     counts = cut_lineage(found.select("toxic", F.explode(listed(F.col("t"))).alias("feature")).groupBy("feature").agg(
         F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")))
@@ -145,8 +152,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if n is None or not n["bad"] or not n["good"]:
         return ToxicLexicon()
     n_bad, n_good = float(n["bad"]), float(n["good"])
-    prior = (F.col("bad") + F.col("good")) * n_bad / (n_bad + n_good)
-    odds = lambda count, total: F.log((count + prior) / (total + n_bad - count - prior + 1e-9))
+    weight = PRIOR * (n_bad + n_good)
+    prior = (F.col("bad") + F.col("good")) * PRIOR
+    odds = lambda count, total: F.log((count + prior) / (total + weight - count - prior + 1e-9))
     scored = counts.where("feature <> '' and bad > 0").withColumn(
         "delta", odds(F.col("bad"), n_bad) - odds(F.col("good"), n_good)).withColumn(
         "z", F.col("delta") / F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior)))
@@ -155,6 +163,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if not rows:
         return ToxicLexicon()
     clean_words = counts.where("feature <> '' and feature not like '%*'").agg(F.sum("good")).first()[0]
+    if not clean_words:
+        return ToxicLexicon()
     gains = [(r["good"] / clean_words, r["delta"]) for r in rows] + [(0.5 / clean_words, max(r["delta"] for r in rows))]
     return ToxicLexicon({r["feature"]: r["delta"] for r in rows}, LOSS, _decay(gains, LOSS))
 
