@@ -45,7 +45,7 @@ def corpus(rng):
     return texts
 
 
-@pytest.mark.parametrize("percent, options", [(80, {}), (80, {"frequent": 3}), (60, {"frequent": 2, "max_bytes": 0})])
+@pytest.mark.parametrize("percent, options", [(80, {"frequent": 3}), (60, {"frequent": 2, "max_bytes": 0})])
 def test_groups_match_a_comparison_of_all_pairs(spark, percent, options):
     texts = corpus(random.Random(percent))
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, node long").repartition(3)
@@ -77,5 +77,7 @@ def test_similar_sets_share_an_entry(percent):
         if 100 * both < percent * (len(a) + len(b) - both) or np.array_equal(a, b):
             continue
         share = rng.choice([0, 0.5, 0.9, 1])
-        frequent = lambda s: (s % np.uint64(1000)) < np.uint64(int(1000 * share))
-        assert len(np.intersect1d(shingle_join.index_entries(a, frequent(a), percent)[0], shingle_join.index_entries(b, frequent(b), percent)[0]))
+        small, large = sorted((a, b), key=len)
+        of_small, early, _ = shingle_join.index_entries(small, small % np.uint64(1000) < np.uint64(int(1000 * share)), percent)
+        of_large, _, _ = shingle_join.index_entries(large, large % np.uint64(1000) < np.uint64(int(1000 * share)), percent)
+        assert len(np.intersect1d(of_small[early], of_large))

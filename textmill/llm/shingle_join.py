@@ -35,7 +35,8 @@ from textmill.session import broadcast_if_small, cut_lineage, new_run_dir
 FREQUENT = 40
 # Bytes of frequent shingles that are sent to every task; more are joined to their texts.
 MAX_SENT_BYTES = 32 << 20
-# Texts are compared with leads until the pairs left to compare are at most this many times the index entries.
+# Texts are compared with leads until the pairs left to compare are at most this many times the index
+# entries, or no longer halve from turn to turn.
 ENOUGH = 4
 ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 # An odd factor for each place of a word in its shingle.
@@ -75,22 +76,24 @@ def missing(n: int, percent: int) -> int:
     return n - -(-n * percent // 100)
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
-    """Entries under which a set is indexed: any other set of this similarity has one of them too.
+def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Entries under which a set is indexed, which of them are early, and whether all are single shingles.
 
-    ``frequent`` marks the frequent shingles. Sets too small to be similar to a different one have none.
-    Also tells whether all entries are single shingles.
+    Two different sets of this similarity have an entry in common that is early for the smaller one,
+    or for either if they are equally large: a set can lack fewer shingles of a larger one than of a smaller one.
+    ``frequent`` marks the frequent shingles. Sets too small to be similar to a different one have no entries.
     """
     n = len(shingles)
-    need = missing(n, percent) + 1
+    need, soon = missing(n, percent) + 1, n - -(-2 * n * percent // (100 + percent)) + 1
     # The larger of two similar sets has this many shingles at most.
     largest = n * 100 // percent
     if largest == n:
-        return np.zeros(0, np.uint64), True
-    rare = shingles[~frequent]
-    if len(rare) >= need:
-        return rare[:need], True
-    rest, entries = shingles[frequent], [rare]
+        return np.zeros(0, np.uint64), np.zeros(0, bool), True
+    rare = shingles[~frequent][:need]
+    entries, early = [rare], [np.arange(len(rare)) < soon]
+    if len(rare) == need:
+        return rare, early[0], True
+    rest = shingles[frequent]
     mark = mixed(rest)
     # Classes depend on the size, in powers of two. Sets near a boundary are indexed for both sides.
     for level in {n.bit_length(), largest.bit_length()}:
@@ -98,7 +101,7 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> t
         order = np.argsort(classes, kind="stable")
         first = np.zeros(len(rest), bool)
         first[order] = np.diff(classes[order], prepend=classes[order[:1]] + np.uint64(1)) != 0
-        stop = np.searchsorted(np.cumsum(~first), need - len(rare)) + 1
+        stop, stop_early = (np.searchsorted(np.cumsum(~first), k - len(rare)) + 1 if k > len(rare) else 0 for k in (need, soon))
         order = order[order < stop]
         for apart in range(1, len(order)):
             a, b = order[:-apart], order[apart:]
@@ -106,7 +109,8 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> t
             if not same.any():
                 break
             entries.append(mixed(rest[a[same]] * ODD[0] + rest[b[same]] * ODD[1] + np.uint64(level)))
-    return np.concatenate(entries), False
+            early.append(b[same] < stop_early)
+    return np.concatenate(entries), np.concatenate(early), False
 
 
 def _per_block(docs: DataFrame, work, schema: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -204,21 +208,22 @@ def _is_in(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 
 def entries(marked: DataFrame, sent: np.ndarray | None, width: int, percent: int, shift: int) -> DataFrame:
-    """``entry, node, n, single``: all index entries of every text."""
+    """``entry, node, n, single, early``: all index entries of every text."""
     def work(texts, own):
-        rows, nodes, sizes, single = [], [], [], []
+        rows, nodes, sizes, single, early = [], [], [], [], []
         for text, mine in zip(texts, own):
             shingles = shingle_set(text, width)
             known = sent if sent is not None else np.sort(np.array(mine.as_py(), np.int64))
-            found, plain = index_entries(shingles, _is_in(_signed(shingles >> np.uint64(shift)), known), percent)
+            found, soon, plain = index_entries(shingles, _is_in(_signed(shingles >> np.uint64(shift)), known), percent)
             rows.append(found)
             single.append(plain)
+            early.append(soon)
             nodes.append(node_of(shingles))
             sizes.append(len(shingles))
         many = list(map(len, rows))
-        yield _signed(np.concatenate(rows)), np.repeat(_signed(nodes), many), np.repeat(sizes, many), np.repeat(single, many)
+        yield _signed(np.concatenate(rows)), np.repeat(_signed(nodes), many), np.repeat(sizes, many), np.repeat(single, many), np.concatenate(early)
 
-    return _per_block(marked, work, "entry long, node long, n long, single boolean", ("own",))
+    return _per_block(marked, work, "entry long, node long, n long, single boolean, early boolean", ("own",))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
@@ -258,18 +263,21 @@ def _leads(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _still_to_compare(grouped: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: all nodes of different groups that have an entry in common and may be similar.
+    """``a, b``: all nodes of different groups that have an early entry in common and may be similar.
 
     With single shingles as entries, similar sets have many in common: all but those
-    that the rest of the smaller prefix's set could make up for.
+    that the shingles behind the prefix could make up for.
     """
-    side = lambda x: grouped.select("entry", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "single")])
+    side = lambda x: grouped.select("entry", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "single", "early")])
     least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    pairs = side("a").join(side("b"), "entry").where((F.col("root_a") < F.col("root_b")) & (least * 100 >= most * percent)).groupBy(
-        "node_a", "node_b", "n_a", "n_b", "single_a", "single_b").count()
+    early = (F.col("early_a") & (F.col("n_a") <= F.col("n_b"))) | (F.col("early_b") & (F.col("n_b") <= F.col("n_a")))
+    single = F.col("single_a") & F.col("single_b")
+    pairs = side("a").join(side("b"), "entry").where(
+        (F.col("root_a") < F.col("root_b")) & (least * 100 >= most * percent) & (single | early)).groupBy(
+        "node_a", "node_b", "n_a", "n_b", single.alias("single")).agg(F.count("*").alias("count"), F.max(early).alias("early"))
     needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     behind = F.ceil(most * percent / 100) - 1
-    return pairs.where(~(F.col("single_a") & F.col("single_b")) | (F.col("count") + behind >= needed)).select(
+    return pairs.where(F.col("early") & (~F.col("single") | (F.col("count") + behind >= needed))).select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
@@ -286,19 +294,19 @@ def link_sets(docs: DataFrame, owners: DataFrame, width: int, percent: int, freq
         "low < high").select("e"))
     met = cut_lineage(index.join(broadcast_if_small(shared), F.col("entry") == F.col("e"), "left_semi").distinct())
 
-    links, turn, rows = None, 0, met.count()
+    links, turn, rows, before = None, 0, met.count(), 0
     while True:
         grouped = _in_groups(met, links)
-        split = grouped.groupBy("entry", "root").count().groupBy(F.col("entry").alias("e")).agg(
-            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within")).where("all * all > within")
-        grouped = cut_lineage(grouped.join(split, F.col("entry") == F.col("e")).drop("e"))
-        pairs = grouped.select("entry", F.expr("all * all - within").alias("pairs")).distinct().agg(F.sum("pairs")).first()[0] or 0
-        grouped = grouped.drop("all", "within")
-        if turn and (pairs <= ENOUGH * rows or not found):
+        split = cut_lineage(grouped.groupBy("entry", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early")).groupBy(
+            F.col("entry").alias("e")).agg(F.count("*").alias("groups"), F.expr("sum(n) * sum(early) - sum(n * early)").alias("pairs")).where(
+            "groups > 1"))
+        pairs = split.agg(F.sum("pairs")).first()[0] or 0
+        grouped = cut_lineage(grouped.join(split.select("e"), F.col("entry") == F.col("e"), "left_semi"))
+        if turn and (pairs <= ENOUGH * rows or 2 * pairs > before):
             break
         new = cut_lineage(verified(cut_lineage(_leads(grouped, turn, percent)), docs, owners, width, percent))
-        found, turn = new.count(), turn + 1
         links = new if links is None else links.unionAll(new)
+        turn, before = turn + 1, pairs
     rest = cut_lineage(_still_to_compare(grouped, percent))
     return components(links.unionAll(verified(rest, docs, owners, width, percent)))
 
