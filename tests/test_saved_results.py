@@ -1,12 +1,15 @@
 """Jobs that build on what earlier jobs saved, and logs that only grow."""
 
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from textmill.plans import qa, topics
+from textmill.operators import search
+from textmill.plans import qa, reports, topics
+from textmill.session import shared_dir
 
 
 @pytest.fixture
@@ -28,6 +31,34 @@ def test_miss_log_keeps_the_lines_of_earlier_runs(spark, scratch, base):
     assert 0 < first == misses and spark.read.text(f"{scratch}/miss_log").count() == 2 * first
 
 
+def test_reports_leave_the_miss_log_alone(spark, base):
+    qa.append_miss_log(spark.createDataFrame([("a line made for the test",)], "line string"), f"{shared_dir(spark)}/miss_log")
+    lines = lambda: spark.read.text(f"{shared_dir(spark)}/miss_log").count()
+    before = lines()
+    assert before and reports.kb_coverage(spark, base).count() and reports.rephrase_outcomes(spark, base).count()
+    assert lines() == before
+
+
+def test_saved_index_reads_only_the_buckets_of_the_terms(spark, scratch):
+    """The same matches as without saving; the scan is limited to the asked buckets."""
+    rows = [(k % 200, f"t{k % 37}") for k in range(900)] + [(k, "common") for k in range(200)]
+    terms = spark.createDataFrame(rows, "entry_id long, term string")
+    entries = spark.range(201).selectExpr("id entry_id", "'t' title", "'/a' path", "'c' content")
+    index = qa.KnowledgeIndex(entries, *search.build_index(terms, entries))
+    saved = qa.save_index(index, scratch)
+    asked = spark.createDataFrame([(1, "t3"), (1, "common"), (2, "t5"), (2, "t6"), (3, "none"), (4, "common")], "question_id long, term string")
+    matches = lambda i: sorted(tuple(r) for r in search.match_all_terms(asked, i.postings, dfs=i.dfs).select(
+        "question_id", "entry_id", "term", "tf", "dl", "df", "n_terms").collect())
+    assert matches(saved) == matches(index) and matches(saved)
+    found, _ = search.look_up(asked.where("question_id = 2"), saved.postings, saved.dfs)
+    assert found.select("term").distinct().count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ (IN|=|INSET)", plan) and "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    empty = qa.save_index(qa.KnowledgeIndex(entries, *search.build_index(terms.where("false"), entries)), f"{scratch}/empty")
+    assert matches(empty) == []
+
+
 def test_unanswered_questions_are_the_misses(spark, base):
     answers = qa.answer_questions(spark, base)
     assert {r[0] for r in qa.unanswered_questions(spark, base).select("question_id").collect()} == {

@@ -1,8 +1,8 @@
 """Retrieval over a knowledge base: search terms, inverted index, matching
 every query term, BM25 scoring and the best hit per question.
 
-The index is a table of postings ``term, entry_id, tf, dl`` plus the entry
-count and mean entry length. Matching is a conjunction: an entry answers a
+The index is a table of postings ``term, entry_id, tf, dl``, the number of
+entries of each term, and the entry count and mean entry length. Matching is a conjunction: an entry answers a
 question only if it holds all of the question's distinct query terms. To
 keep common terms from fanning out, candidates come from each question's
 rarest term and are then verified term by term with an equi-join on
@@ -11,7 +11,7 @@ rarest term and are then verified term by term with an equi-join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.text import IS_HAN
@@ -19,6 +19,8 @@ from textmill.session import broadcast_if_small
 
 # Scores are ordered after rounding, so equal sums added in another order tie.
 RANK_PLACES = 12
+# Folders that the postings of a saved index are dealt into by term.
+BUCKETS = 64
 K1 = 1.2
 B = 0.75
 
@@ -74,13 +76,39 @@ def document_frequencies(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def bucket_of(term: Column) -> Column:
+    """The part of a saved index that a term lies in."""
+    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int")
+
+
+def look_up(query_terms: DataFrame, postings: DataFrame, dfs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The postings and document frequencies of the terms asked for.
+
+    Of a saved index only the buckets of these terms are read, and only their
+    postings take part in what follows. Frequencies are those saved with it
+    (``dfs``), or counted from the postings of these terms.
+    """
+    asked = query_terms.select("term").distinct()
+    sent = broadcast_if_small(asked)
+
+    def of_asked(table: DataFrame) -> DataFrame:
+        return (table.where(F.col("bucket").isin(buckets)).drop("bucket") if "bucket" in table.columns else table).join(
+            sent, "term", "left_semi")
+
+    buckets = []
+    if "bucket" in postings.columns:
+        buckets = [r[0] for r in asked.select(bucket_of(F.col("term"))).distinct().collect()]
+    found = of_asked(postings)
+    return found, document_frequencies(found) if dfs is None else of_asked(dfs)
+
+
 def match_all_terms(query_terms: DataFrame, postings: DataFrame,
-                    qid: str = "question_id") -> DataFrame:
+                    qid: str = "question_id", dfs: DataFrame | None = None) -> DataFrame:
     """``qid, entry_id, term, tf, dl, df, n_terms`` for entries holding every
     distinct query term of their question (one row per matched term)."""
     q = query_terms.select(qid, "term").distinct()
     n_terms = q.groupBy(qid).agg(F.count(F.lit(1)).cast("int").alias("n_terms"))
-    dfs = document_frequencies(postings)
+    postings, dfs = look_up(q, postings, dfs)
     with_df = q.join(dfs, "term", "left").withColumn("df", F.coalesce("df", F.lit(0)))
     # The rarest term of each question (ties to the smaller term) seeds the candidates.
     rarest = (with_df.groupBy(qid).agg(F.min(F.struct("df", "term")).alias("r"))
@@ -119,14 +147,15 @@ def bm25(matched: DataFrame, stats: DataFrame, qid: str = "question_id",
 
 
 def closest_entries(query_terms: DataFrame, postings: DataFrame, stats: DataFrame, k: int = 3,
-                    qid: str = "question_id") -> DataFrame:
+                    qid: str = "question_id", dfs: DataFrame | None = None) -> DataFrame:
     """``qid, rank, entry_id, score, n_shared, n_terms``: the ``k`` best entries holding any query term.
 
     Scores are BM25 over the terms that the entry holds; ties go to the smaller ``entry_id``.
     """
     terms = query_terms.select(qid, "term").distinct()
     sizes = terms.groupBy(qid).agg(F.count("*").cast("int").alias("n_terms"))
-    held = terms.join(document_frequencies(postings), "term").join(postings, "term").crossJoin(F.broadcast(stats))
+    postings, dfs = look_up(terms, postings, dfs)
+    held = terms.join(dfs, "term").join(postings, "term").crossJoin(F.broadcast(stats))
     scores = held.groupBy(qid, "entry_id").agg(F.sum(term_score()).alias("score"), F.count("*").cast("int").alias("n_shared"))
     best = Window.partitionBy(qid).orderBy(F.round("score", 9).desc(), "entry_id")
     ranked = scores.withColumn("rank", (F.row_number().over(best) - 1).cast("int")).where(F.col("rank") < k)

@@ -192,11 +192,17 @@ def query_terms(keywords: DataFrame, profile: TextProfile) -> DataFrame:
 
 # ---------------------------------------------------------------- index
 
+# Tables in bucket folders. Without rows there are none, and the columns can't be read from them.
+POSTINGS = "term string, entry_id long, tf long, dl long, bucket int"
+FREQUENCIES = "term string, df long, bucket int"
+
+
 @dataclass
 class KnowledgeIndex:
     entries: DataFrame   # entry_id, title, path, content
-    postings: DataFrame  # term, entry_id, tf, dl
+    postings: DataFrame  # term, entry_id, tf, dl (and bucket, if saved)
     stats: DataFrame     # n_entries, avgdl
+    dfs: DataFrame | None = None  # term, df and bucket, if saved
 
 
 def entry_terms(entries: DataFrame, profile: TextProfile) -> DataFrame:
@@ -210,20 +216,28 @@ def index_entries(entries: DataFrame, profile: TextProfile) -> KnowledgeIndex:
 
 
 def save_index(index: KnowledgeIndex, path: str) -> KnowledgeIndex:
-    """Write entries, postings (range-partitioned and sorted by term, so a
-    term lookup touches few row groups) and statistics; read them back."""
+    """Write entries, postings, document frequencies and statistics; read them back.
+
+    Postings and frequencies lie in buckets by term, sorted by it, so that a batch of
+    questions reads the buckets of its terms only. A frequent term is written by several tasks.
+    """
     spark = index.entries.sparkSession
     index.entries.write.mode("overwrite").parquet(f"{path}/entries")
-    (index.postings.repartitionByRange("term").sortWithinPartitions("term", "entry_id")
-     .write.mode("overwrite").parquet(f"{path}/postings"))
+    bucket = S.bucket_of(F.col("term")).alias("bucket")
+    (index.postings.select("*", bucket).repartition("bucket", F.pmod("entry_id", F.lit(4)))
+     .sortWithinPartitions("bucket", "term", "entry_id").write.partitionBy("bucket").mode("overwrite").parquet(f"{path}/postings"))
+    dfs = S.document_frequencies(spark.read.schema(POSTINGS).parquet(f"{path}/postings"))
+    (dfs.select("*", bucket).repartition("bucket").sortWithinPartitions("bucket", "term")
+     .write.partitionBy("bucket").mode("overwrite").parquet(f"{path}/frequencies"))
     index.stats.write.mode("overwrite").parquet(f"{path}/stats")
     return load_index(spark, path)
 
 
 def load_index(spark: SparkSession, path: str) -> KnowledgeIndex:
     return KnowledgeIndex(spark.read.parquet(f"{path}/entries"),
-                          spark.read.parquet(f"{path}/postings"),
-                          spark.read.parquet(f"{path}/stats"))
+                          spark.read.schema(POSTINGS).parquet(f"{path}/postings"),
+                          spark.read.parquet(f"{path}/stats"),
+                          spark.read.schema(FREQUENCIES).parquet(f"{path}/frequencies"))
 
 
 # ---------------------------------------------------------------- answering
@@ -231,7 +245,7 @@ def load_index(spark: SparkSession, path: str) -> KnowledgeIndex:
 def match_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfile) -> DataFrame:
     # Matching reads the terms several times.
     terms = cut_lineage(query_terms(keywords_by_text(texts, profile), profile))
-    return S.match_all_terms(terms, index.postings, TEXT)
+    return S.match_all_terms(terms, index.postings, TEXT, index.dfs)
 
 
 def scores_by_text(texts: DataFrame, index: KnowledgeIndex, profile: TextProfile) -> DataFrame:
@@ -278,7 +292,7 @@ def build_kb_index(spark: SparkSession, base: str, out_dir: str | None = None) -
     out_dir = out_dir or new_run_dir(spark, "build_kb_index")
     profile = load_han_profile(spark, base)
     entries = read_knowledge_base(read_table(spark, base, "kb_lines"))
-    return save_index(index_entries(entries, profile), f"{out_dir}/index").postings
+    return save_index(index_entries(entries, profile), f"{out_dir}/index").postings.drop("bucket")
 
 
 def _index_and_questions(spark: SparkSession, base: str, out_dir: str):
@@ -288,16 +302,19 @@ def _index_and_questions(spark: SparkSession, base: str, out_dir: str):
     return profile, index, load_questions(spark, base)
 
 
-def answer_questions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every question; misses are appended to the miss log."""
-    log = miss_log_path(spark, out_dir)
+def find_answers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One row per question with its best answer, or none; nothing is logged."""
     out_dir = out_dir or new_run_dir(spark, "answer_questions")
     profile, index, questions = _index_and_questions(spark, base, out_dir)
-    answers = answer(questions, index, profile)
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
-    stored = spark.read.parquet(f"{out_dir}/answers")
-    append_miss_log(miss_lines(stored), log)
-    return stored
+    answer(questions, index, profile).write.mode("overwrite").parquet(f"{out_dir}/answers")
+    return spark.read.parquet(f"{out_dir}/answers")
+
+
+def answer_questions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every question; misses are appended to the miss log."""
+    answers = find_answers(spark, base, out_dir)
+    append_miss_log(miss_lines(answers), miss_log_path(spark, out_dir))
+    return answers
 
 
 def log_unanswered(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
