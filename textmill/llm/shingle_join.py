@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.batches import text_blocks
@@ -38,6 +38,8 @@ MAX_SENT_BYTES = 32 << 20
 # Texts are compared with leads until the pairs left to compare are at most this many times the index
 # entries, or no longer halve from turn to turn.
 ENOUGH = 4
+LEADS = 16
+OUTLINE = 8
 ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 # An odd factor for each place of a word in its shingle.
 PLACES = [xxhash.xxh3_64_intdigest(k.to_bytes(2, "little")) | 1 for k in range(64)]
@@ -140,13 +142,20 @@ def node_of(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """``OUTLINE`` numbers with a bit set for each shingle. Sets differ in at least as many shingles as bits."""
+    bits = np.zeros(64 * OUTLINE, bool)
+    bits[mixed(shingles) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def sets(docs: DataFrame, width: int) -> DataFrame:
-    """``id, node, n``: the set of every text, as its hash and size."""
+    """``id, node, n, bits``: the set of every text, as its hash, size and outline."""
     def work(texts, ids):
         found = [shingle_set(t, width) for t in texts]
-        yield ids, _signed([node_of(s) for s in found]), list(map(len, found))
+        yield ids, _signed([node_of(s) for s in found]), list(map(len, found)), list(map(outline, found))
 
-    return _per_block(docs, work, f"id {dict(docs.dtypes)['id']}, node long, n long", ("id",))
+    return _per_block(docs, work, f"id {dict(docs.dtypes)['id']}, node long, n long, bits array<long>", ("id",))
 
 
 def key_shift(total: int) -> int:
@@ -249,33 +258,45 @@ def _in_groups(met: DataFrame, links: DataFrame | None) -> DataFrame:
     return met.join(roots, F.col("node") == F.col("k"), "left").select(*met.columns, F.coalesce("root", "node").alias("root"))
 
 
-def _leads(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
-    """``a, b``: each node with the lead of another group that it meets most often, if it meets it often.
+def _leads(grouped: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
+    """``a, b``: each node with leads of other groups that it meets often.
 
-    Every entry is led by the first of its nodes in an order that is new in each turn.
+    Every entry is led by the node with the most ``links`` so far, at first by any: what is
+    similar to many of a group, like the text that the others were made from, is so to most.
+    A set indexed by single shingles is compared with one lead. In a large group of
+    sets that barely miss or reach the similarity, one lead would link few, so sets
+    with pairs of frequent shingles are compared with several.
     """
-    first = grouped.groupBy(F.col("entry").alias("e")).agg(F.min(F.struct(
-        F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("lead"))
+    known = F.lit(0)
+    ranked = grouped
+    if links is not None:
+        linked = links.select(F.explode(F.array("a", "b")).alias("k")).groupBy("k").agg(F.count("*").alias("linked"))
+        ranked, known = grouped.join(linked, F.col("node") == F.col("k"), "left"), F.coalesce("linked", F.lit(0))
+    first = ranked.groupBy(F.col("entry").alias("e")).agg(F.max(F.struct(known.alias("linked"), "node", "root")).alias("lead"))
     votes = grouped.join(first, F.col("entry") == F.col("e")).where(F.col("root") != F.col("lead.root")).groupBy(
-        "node", "n", F.col("lead.node").alias("lead")).count()
-    return votes.where(F.col("count") * 1000 >= F.col("n") * (100 - percent)).groupBy(F.col("node").alias("a")).agg(
-        F.max_by("lead", F.struct("count", "lead")).alias("b"))
+        "node", "n", "single", F.col("lead.node").alias("lead")).count()
+    often = votes.where(~F.col("single") | (F.col("count") * 1000 >= F.col("n") * (100 - percent)))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "lead"))
+    return often.withColumn("rank", rank).where(F.col("rank") <= F.when(F.col("single"), 1).otherwise(LEADS)).select(
+        F.col("node").alias("a"), F.col("lead").alias("b"))
 
 
 def _still_to_compare(grouped: DataFrame, percent: int) -> DataFrame:
     """``a, b``: all nodes of different groups that have an early entry in common and may be similar.
 
     With single shingles as entries, similar sets have many in common: all but those
-    that the shingles behind the prefix could make up for.
+    that the shingles behind the prefix could make up for. Others must have similar outlines (``bits``).
     """
-    side = lambda x: grouped.select("entry", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "single", "early")])
+    side = lambda x: grouped.select("entry", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "single", "early", "bits")])
     least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     early = (F.col("early_a") & (F.col("n_a") <= F.col("n_b"))) | (F.col("early_b") & (F.col("n_b") <= F.col("n_a")))
     single = F.col("single_a") & F.col("single_b")
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    apart = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(OUTLINE))
+    alike = F.col("n_a") + F.col("n_b") - F.coalesce(apart, F.lit(0)) >= 2 * needed
     pairs = side("a").join(side("b"), "entry").where(
-        (F.col("root_a") < F.col("root_b")) & (least * 100 >= most * percent) & (single | early)).groupBy(
+        (F.col("root_a") < F.col("root_b")) & (least * 100 >= most * percent) & (single | (early & alike))).groupBy(
         "node_a", "node_b", "n_a", "n_b", single.alias("single")).agg(F.count("*").alias("count"), F.max(early).alias("early"))
-    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     behind = F.ceil(most * percent / 100) - 1
     return pairs.where(F.col("early") & (~F.col("single") | (F.col("count") + behind >= needed))).select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b"))
@@ -294,7 +315,7 @@ def link_sets(docs: DataFrame, owners: DataFrame, width: int, percent: int, freq
         "low < high").select("e"))
     met = cut_lineage(index.join(broadcast_if_small(shared), F.col("entry") == F.col("e"), "left_semi").distinct())
 
-    links, turn, rows, before = None, 0, met.count(), 0
+    links, rows, before = None, met.count(), 0
     while True:
         grouped = _in_groups(met, links)
         split = cut_lineage(grouped.groupBy("entry", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early")).groupBy(
@@ -302,12 +323,14 @@ def link_sets(docs: DataFrame, owners: DataFrame, width: int, percent: int, freq
             "groups > 1"))
         pairs = split.agg(F.sum("pairs")).first()[0] or 0
         grouped = cut_lineage(grouped.join(split.select("e"), F.col("entry") == F.col("e"), "left_semi"))
-        if turn and (pairs <= ENOUGH * rows or 2 * pairs > before):
+        if links is not None and (pairs <= ENOUGH * rows or 2 * pairs > before):
             break
-        new = cut_lineage(verified(cut_lineage(_leads(grouped, turn, percent)), docs, owners, width, percent))
+        new = cut_lineage(verified(cut_lineage(_leads(grouped, links, percent)), docs, owners, width, percent))
         links = new if links is None else links.unionAll(new)
-        turn, before = turn + 1, pairs
-    rest = cut_lineage(_still_to_compare(grouped, percent))
+        before = pairs
+    outlines = owners.select(F.col("node").alias("k"), "bits")
+    drawn = grouped.join(outlines, (F.col("node") == F.col("k")) & ~F.col("single"), "left")
+    rest = cut_lineage(_still_to_compare(drawn, percent))
     return components(links.unionAll(verified(rest, docs, owners, width, percent)))
 
 
@@ -323,7 +346,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         raise ValueError("the index needs a similarity of 60 percent or more")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("t"))
     known = cut_lineage(sets(texts, width))
-    owners = cut_lineage(known.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n")))
+    owners = cut_lineage(known.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.first("bits").alias("bits")))
     chosen = broadcast_if_small(owners.select(F.col("id").alias("i")).distinct())
     roots = link_sets(texts.join(chosen, F.col("id").eqNullSafe(F.col("i")), "left_semi"), owners, width, percent, **options)
     rooted = owners.join(roots.withColumnRenamed("node", "k"), F.col("node") == F.col("k"), "left").select(
