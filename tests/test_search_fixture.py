@@ -59,4 +59,4 @@ def test_han_sub_words_follow_their_word(spark):
     got = [r["term"] for r in S.search_terms(tokens, ["entry_id"], ["的"], lexicon)
            .orderBy("pos").collect()]
     assert got == ["研究生命", "研究", "究生", "生命", "研究生",
-                   "研究生", "研究", "究生", "研究生", "ab"]
+                   "研究生", "研究", "究生", "ab"]

@@ -30,9 +30,9 @@ def search_terms(tokens: DataFrame, keys: list[str], stopwords: list[str],
     """``keys + [pos, term]`` search terms of token sequences ``keys + [tokens]``.
 
     Each Han word longer than 2 characters is followed by its 2- and then
-    3-character substrings found in ``subwords`` (column ``word``), left to
-    right; a 3-character lexicon word is thus followed by itself once more. Terms are lower-cased; stop words and one-character
-    non-Han terms are dropped; ``pos`` counts the kept terms from 0.
+    3-character sub-words found in ``subwords`` (column ``word``), left to
+    right; a word is never its own sub-word. Terms are lower-cased; stop words
+    and one-character non-Han terms are dropped; ``pos`` counts the kept terms from 0.
     """
     words = tokens.select(*keys, F.posexplode("tokens").alias("wpos", "term"))
     parts = words.select(*keys, "wpos", F.lit(0).alias("sub_len"), F.lit(0).alias("sub_at"), "term")
@@ -41,7 +41,7 @@ def search_terms(tokens: DataFrame, keys: list[str], stopwords: list[str],
         subs = (long_han
                 .select(*keys, "wpos", "term",
                         F.explode(F.array(F.lit(2), F.lit(3))).alias("sub_len"))
-                .where(F.col("sub_len") <= F.length("term"))
+                .where(F.col("sub_len") < F.length("term"))
                 .select(*keys, "wpos", "term", "sub_len",
                         F.explode(F.sequence(F.lit(0), F.length("term") - F.col("sub_len")))
                         .alias("sub_at"))

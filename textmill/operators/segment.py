@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import IS_HAN, RUN_PATTERN, runs
+from textmill.operators import characters
 from textmill.session import broadcast_if_small, ship_by_value
 
 # A lexicon whose words take up to this many bytes is sent to every task.
@@ -49,6 +50,7 @@ class SegmentLexicon:
     ln_total: float
     max_len: int
     sent: Broadcast | None  # {word: logp}, unless the lexicon is too large
+    places: Broadcast | None = None  # character model for words that the lexicon lacks
 
 
 def prepare_lexicon(lexicon: DataFrame, max_bytes: int = MAX_TRIE_BYTES) -> SegmentLexicon:
@@ -115,13 +117,19 @@ def split_run(run: str, trie: dict, single_logp: float) -> list[str]:
 def _split_by_trie(found, han, lex: SegmentLexicon):
     """Column of tokens from a column of runs and one that marks the Han runs among them."""
     ship_by_value(__name__)
-    sent, single_logp = lex.sent, -lex.ln_total
+    ship_by_value(characters.__name__)
+    sent, places, single_logp = lex.sent, lex.places, -lex.ln_total
 
     def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         trie = build_trie(sent.value)
+
+        def pieces_of(run: str) -> list[str]:
+            pieces = split_run(run, trie, single_logp)
+            return characters.join_unknown(pieces, places.value) if places else pieces
+
         for texts, marks in batches:
             yield pa.array([[piece for run, is_han in zip(rs or [], hs or [])
-                             for piece in (split_run(run, trie, single_logp) if is_han else [run])]
+                             for piece in (pieces_of(run) if is_han else [run])]
                             for rs, hs in zip(texts.to_pylist(), marks.to_pylist())], pa.list_(pa.string()))
 
     # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
@@ -169,24 +177,26 @@ def best_split(run: str, starts, lengths, logps, single_logp: float | None = Non
     return pieces
 
 
-def _segment_batch(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths: pd.Series,
-                   logps: pd.Series, single: pd.Series) -> pd.Series:
-    out = []
-    for rs, hs, ss, ls, ps, one in zip(runs, han, starts, lengths, logps, single):
-        tokens: list[str] = []
-        for run, is_han, s, ln, lp in zip(rs, hs, ss, ls, ps):
-            if run is None:
-                continue
-            tokens.extend(best_split(run, s, ln, lp, one) if is_han else [run])
-        out.append(tokens)
-    return pd.Series(out)
-
-
-def _segment_udf(*cols):
+def _segment_udf(lex: SegmentLexicon, *cols):
     # Built on first use: worker processes import this module without a session.
     ship_by_value(__name__)
+    ship_by_value(characters.__name__)
+    places, single_logp = lex.places, -lex.ln_total
+
+    def segment(runs: pd.Series, han: pd.Series, starts: pd.Series, lengths: pd.Series, logps: pd.Series) -> pd.Series:
+        out = []
+        for rs, hs, ss, ls, ps in zip(runs, han, starts, lengths, logps):
+            tokens: list[str] = []
+            for run, is_han, s, ln, lp in zip(rs, hs, ss, ls, ps):
+                if run is None:
+                    continue
+                pieces = best_split(run, s, ln, lp, single_logp) if is_han else [run]
+                tokens.extend(characters.join_unknown(pieces, places.value) if is_han and places else pieces)
+            out.append(tokens)
+        return pd.Series(out)
+
     # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
-    return F.pandas_udf(_segment_batch, "array<string>").asNondeterministic()(*cols)
+    return F.pandas_udf(segment, "array<string>").asNondeterministic()(*cols)
 
 
 def run_candidates(run_rows: DataFrame, lex: SegmentLexicon, keys: list[str]) -> DataFrame:
@@ -227,7 +237,8 @@ def segment_runs(docs: DataFrame, lex: SegmentLexicon, id_col: str | list[str] =
     """``(id..., tokens)`` for every row: segmented Han runs and whole non-Han
     runs, in text order. Rows without runs get an empty array. ``id_col`` may
     name several key columns. ``pattern`` may add further kinds of runs
-    (kept whole), such as sentence breaks.
+    (kept whole), such as sentence breaks. With ``lex.places``, characters that
+    the lexicon leaves single are joined to unknown words.
     """
     keys = [id_col] if isinstance(id_col, str) else list(id_col)
     if lex.sent is not None:
@@ -251,6 +262,5 @@ def _segment_by_join(docs: DataFrame, lex: SegmentLexicon, keys: list[str], text
     per_doc = (per_run.groupBy(*keys)
                .agg(F.sort_array(F.collect_list(
                    F.struct("pos", "run", "is_han", "ci", "cl", "cp"))).alias("r")))
-    tokens = _segment_udf(F.col("r.run"), F.col("r.is_han"), F.col("r.ci"), F.col("r.cl"),
-                          F.col("r.cp"), F.lit(-lex.ln_total))
+    tokens = _segment_udf(lex, F.col("r.run"), F.col("r.is_han"), F.col("r.ci"), F.col("r.cl"), F.col("r.cp"))
     return per_doc.select(*keys, tokens.alias("tokens"))

@@ -1,15 +1,13 @@
-"""Corpus-wide jobs beyond the topic dictionary: per-document keywords and
-discovery of words missing from the lexicon."""
+"""Keywords of every document of the corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.functions.text import IS_HAN
 from textmill.operators import keywords as K
 from textmill.operators import terms as T
-from textmill.operators.segment import prepare_lexicon, segment_runs
+from textmill.operators.segment import segment_runs
 from textmill.plans.corpus import HanProfile, clean_corpus, load_corpus
 from textmill.session import cut_lineage
 
@@ -41,62 +39,3 @@ def corpus_keywords_textrank(spark: SparkSession, base: str, k: int = 3,
     tokens = segment_runs(docs, profile.segmenter)
     return K.textrank_keywords(tokens, profile.stopwords, profile.lexicon.select("word", "tag"),
                                k, span, "doc_id")
-
-
-def unknown_word_candidates(tokens: DataFrame, min_count: int = 3, min_pmi: float = 3.0,
-                            max_len: int = 8) -> DataFrame:
-    """``word, freq``: words missing from the lexicon, found statistically.
-
-    A segmenter leaves unknown words as runs of single Han characters. Every
-    n-gram (2..``max_len`` characters) inside such runs is a candidate; it is
-    kept when it occurs at least ``min_count`` times over the corpus and its
-    characters stick together, i.e. the pointwise mutual information of its
-    first character and the rest is at least ``min_pmi``. Counting is a
-    distributed aggregation with map-side combining; each place of a run carries
-    only the characters that a word can take up from there.
-    """
-    singles = tokens.select("doc_id", F.posexplode("tokens").alias("pos", "tok")).withColumn(
-        "single", (F.length("tok") == 1) & F.col("tok").rlike(IS_HAN))
-    w = Window.partitionBy("doc_id").orderBy("pos")
-    # Runs of consecutive single characters get one id per document.
-    runs = (singles.withColumn("brk", F.sum(F.when(F.col("single"), 0).otherwise(1)).over(w))
-            .where("single")
-            .groupBy("doc_id", "brk").agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("run")))
-    ahead = F.transform(F.array("run.tok"), lambda chars: F.transform(
-        chars, lambda c, i: F.array_join(F.slice(chars, i + 1, max_len), "")))[0]
-    grams = (runs.select(F.explode(ahead).alias("ahead")).where(F.length("ahead") >= 2)
-             .select("ahead", F.explode(F.sequence(F.lit(2), F.length("ahead"))).alias("n"))
-             .select(F.substring(F.col("ahead"), F.lit(1), F.col("n")).alias("word")))
-    counts = grams.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
-    chars = (singles.where("single").groupBy(F.col("tok").alias("ch"))
-             .agg(F.count(F.lit(1)).alias("cf")))
-    total = singles.where("single").agg(F.count(F.lit(1)).alias("total"))
-    frequent = counts.where(F.col("freq") >= min_count)
-    head = frequent.withColumn("ch", F.substring("word", 1, 1)).join(chars, "ch").select(
-        "word", "freq", F.col("cf").alias("head_cf"))
-    rest = frequent.withColumn("tail", F.expr("substring(word, 2)"))
-    tails = (counts.select(F.col("word").alias("tail"), F.col("freq").alias("tail_cf"))
-             .unionByName(chars.select(F.col("ch").alias("tail"), F.col("cf").alias("tail_cf"))))
-    scored = (head.join(rest.select("word", "tail"), "word").join(tails, "tail")
-              .crossJoin(F.broadcast(total))
-              .withColumn("pmi", F.log(F.col("freq") * F.col("total")
-                                       / (F.col("head_cf") * F.col("tail_cf")))))
-    return scored.where(F.col("pmi") >= min_pmi).select("word", "freq")
-
-
-def segment_unknown_words(spark: SparkSession, base: str, min_count: int = 3,
-                          min_pmi: float = 3.0) -> DataFrame:
-    """Segment the corpus with the lexicon extended by discovered words.
-
-    First pass: lexicon segmentation. Discovered words (tag ``x``) join the
-    lexicon with their corpus count as frequency; the second pass segments
-    again, so unknown words come out whole. ``doc_id, tokens``.
-    """
-    profile = HanProfile.load(spark, base)
-    docs = cut_lineage(load_corpus(spark, base).select("doc_id", "text"))
-    first = cut_lineage(segment_runs(docs, profile.segmenter))
-    found = unknown_word_candidates(first, min_count, min_pmi)
-    known = profile.lexicon.select("word")
-    extended = profile.lexicon.unionByName(
-        found.join(known, "word", "left_anti").select("word", "freq", F.lit("x").alias("tag")))
-    return segment_runs(docs, prepare_lexicon(cut_lineage(extended)))
