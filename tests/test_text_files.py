@@ -62,5 +62,8 @@ def test_corpus_and_knowledge_base_text_import(spark, scratch):
     kb = read_knowledge_base(io.read_kb_lines(spark, f"{scratch}/raw/kb.txt"))
     got = {r["entry_id"]: r["content"] for r in kb.collect()}
     assert got == {1: "问:答\r", 2: "x:y", 3: "末行"}
-    docs = {r["doc_id"]: r["text"] for r in io.read_corpus_lines(spark, f"{scratch}/raw/kb.txt").collect()}
-    assert sorted(docs) == [0, 1, 2] and docs[0] == "问:答\r"
+    # A corpus must be valid throughout.
+    with open(f"{scratch}/raw/corpus.txt", "wb") as fh:
+        fh.write("问:答\r\nx:y\n末行".encode())
+    docs = {r["doc_id"]: r["text"] for r in io.read_corpus_lines(spark, f"{scratch}/raw/corpus.txt").collect()}
+    assert docs == {0: "问:答\r", 1: "x:y", 2: "末行"}

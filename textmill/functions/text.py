@@ -48,6 +48,11 @@ def strip_unicode_ws(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_WHITESPACE, "")
 
 
+def drop_unicode_ws(col: Column) -> Column:
+    """Remove all Unicode white space."""
+    return F.regexp_replace(col, r"(?U)\s+", "")
+
+
 def runs(text: Column, pattern: str = RUN_PATTERN) -> Column:
     """Array of the runs matched by ``pattern`` in text order."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)

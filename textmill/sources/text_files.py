@@ -9,12 +9,16 @@ single task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
+import pyarrow as pa
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.session import ship_by_value
+
 
 def write_lines(df: DataFrame, line: Column | str, path: str,
                 order_by: list[Column] | None = None, mode: str = "overwrite") -> None:
@@ -107,9 +111,54 @@ def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     """A one-document-per-line text corpus as ``doc_id, text``.
 
     ``doc_id`` is the zero-based line number over all files in name order;
-    lines are split on LF only, so a CR stays in the text.
+    lines are split on LF only, so a CR stays in the text. Reading fails at a line
+    that isn't valid UTF-8 and names it.
+    """
+    return _numbered(spark, path).select(F.col("line_no").alias("doc_id"), valid_text("line", "line_no").alias("text"))
+
+
+def valid_text(line: str, number: str) -> Column:
+    """The text of ``line``, or an error that names its ``number`` if it isn't valid UTF-8."""
+    text = F.col(line).cast("string")
+    fault = F.raise_error(F.concat(F.lit("not valid UTF-8: line "), F.col(number).cast("string")))
+    return F.when(text.isNull() | F.is_valid_utf8(text), text).otherwise(fault)
+
+
+def find_invalid_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, valid_bytes`` of the lines (``line_id, raw``) that aren't valid UTF-8.
+
+    ``valid_bytes`` is the length of the longest valid start of the line, so the first
+    fault lies right after it. Only faulty lines are looked at byte by byte.
+    """
+    ship_by_value(__name__)
+
+    def valid_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([valid_start(raw) for raw in batch.to_pylist()], pa.int64())
+
+    return lines.where(~F.is_valid_utf8(F.col("raw").cast("string"))).select(
+        "line_id", F.arrow_udf(valid_bytes, "long")("raw").alias("valid_bytes"))
+
+
+def valid_start(raw: bytes) -> int:
+    """Length in bytes of the longest start of ``raw`` that is valid UTF-8."""
+    try:
+        raw.decode("utf-8")
+    except UnicodeDecodeError as fault:
+        return fault.start
+    return len(raw)
+
+
+def import_corpus(lines: DataFrame, path: str) -> DataFrame:
+    """Save lines (``line_id, raw``) as the corpus ``doc_id, text`` in the new folder ``path``.
+
+    If any line isn't valid UTF-8, nothing is written and the error names the first one.
     """
-    return _numbered(spark, path).select(F.col("line_no").alias("doc_id"), F.col("line").alias("text"))
+    first = find_invalid_lines(lines).agg(F.min(F.struct("line_id", "valid_bytes")).alias("fault")).first()["fault"]
+    if first:
+        raise ValueError(f"not valid UTF-8: line {first['line_id']} after {first['valid_bytes']} bytes")
+    lines.select(F.col("line_id").alias("doc_id"), F.col("raw").cast("string").alias("text")).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def read_kb_lines(spark: SparkSession, path: str) -> DataFrame:
