@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.text import IS_HAN
-from textmill.session import broadcast_if_small
+from textmill.session import broadcast_if_small, cut_lineage
 
 # Scores are ordered after rounding, so equal sums added in another order tie.
 RANK_PLACES = 12
@@ -151,15 +151,37 @@ def closest_entries(query_terms: DataFrame, postings: DataFrame, stats: DataFram
     """``qid, rank, entry_id, score, n_shared, n_terms``: the ``k`` best entries holding any query term.
 
     Scores are BM25 over the terms that the entry holds; ties go to the smaller ``entry_id``.
+
+    Entries that can't be among the best are not scored. The ``k``-th best share that
+    any single term gives is a score that the result must reach. Common terms whose
+    largest shares together stay below it bring no candidates, and a candidate is
+    dropped if these terms can't lift it that high. The result is exact.
     """
-    terms = query_terms.select(qid, "term").distinct()
+    terms = cut_lineage(query_terms.select(qid, "term").distinct())
     sizes = terms.groupBy(qid).agg(F.count("*").cast("int").alias("n_terms"))
     postings, dfs = look_up(terms, postings, dfs)
-    held = terms.join(dfs, "term").join(postings, "term").crossJoin(F.broadcast(stats))
-    scores = held.groupBy(qid, "entry_id").agg(F.sum(term_score()).alias("score"), F.count("*").cast("int").alias("n_shared"))
+    shares = cut_lineage(postings.join(dfs, "term").crossJoin(F.broadcast(stats))
+                         .select("term", "entry_id", term_score().alias("share")))
+    largest = Window.partitionBy("term").orderBy(F.col("share").desc())
+    bounds = (shares.select("term", "share").withColumn("_at", F.row_number().over(largest)).where(F.col("_at") <= k)
+              .groupBy("term").agg(F.max("share").alias("most"), F.max(F.when(F.col("_at") == k, F.col("share"))).alias("kth")))
+    smallest = Window.partitionBy(qid).orderBy("most", "term")
+    whole = Window.partitionBy(qid)
+    # Scores are compared after rounding, so the bound leaves room for it.
+    ranked = (terms.join(bounds, "term")
+              .withColumn("reach", F.coalesce(F.max("kth").over(whole), F.lit(0.0)) - 1e-6)
+              .withColumn("minor", F.sum("most").over(smallest) < F.col("reach")))
+    ranked = cut_lineage(ranked.withColumn("lift", F.sum(F.when(F.col("minor"), F.col("most")).otherwise(0.0)).over(whole)))
+    begun = (ranked.where(~F.col("minor")).join(shares, "term").groupBy(qid, "entry_id")
+             .agg(F.sum("share").alias("share"), F.count("*").alias("n"), F.first("reach").alias("reach"), F.first("lift").alias("lift"))
+             .where(F.col("share") + F.col("lift") >= F.col("reach")).select(qid, "entry_id", "share", "n"))
+    added = (begun.select(qid, "entry_id").join(ranked.where("minor").select(qid, "term"), qid)
+             .join(shares, ["term", "entry_id"]).select(qid, "entry_id", "share", F.lit(1).cast("long").alias("n")))
+    scores = begun.unionByName(added).groupBy(qid, "entry_id").agg(
+        F.sum("share").alias("score"), F.sum("n").cast("int").alias("n_shared"))
     best = Window.partitionBy(qid).orderBy(F.round("score", 9).desc(), "entry_id")
-    ranked = scores.withColumn("rank", (F.row_number().over(best) - 1).cast("int")).where(F.col("rank") < k)
-    return ranked.join(sizes, qid).select(qid, "rank", "entry_id", "score", "n_shared", "n_terms")
+    top = scores.withColumn("rank", (F.row_number().over(best) - 1).cast("int")).where(F.col("rank") < k)
+    return top.join(sizes, qid).select(qid, "rank", "entry_id", "score", "n_shared", "n_terms")
 
 
 def stem_terms(terms: DataFrame, stems: DataFrame) -> DataFrame:
