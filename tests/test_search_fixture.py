@@ -60,3 +60,17 @@ def test_han_sub_words_follow_their_word(spark):
            .orderBy("pos").collect()]
     assert got == ["研究生命", "研究", "究生", "生命", "研究生",
                    "研究生", "研究", "究生", "ab"]
+
+
+def test_matches_leave_the_tasks_as_lists(spark):
+    """Questions and entries that share common terms: a few lists for each set of terms, not a row for each pair."""
+    entries = spark.range(400).selectExpr("id entry_id")
+    terms = entries.selectExpr("entry_id", "explode(array('common', 'usual', concat('t', entry_id % 4))) term")
+    postings, stats = S.build_index(terms, entries)
+    asked = spark.range(300).selectExpr("id question_id", "explode(array('common', concat('t', id % 5))) term")
+    lists = S.match_lists(asked, postings, stats).select("question_id", "n_terms", "found").collect()
+    pairs = {(r["question_id"], f["entry_id"]) for r in lists for f in r["found"]}
+    assert pairs == {(q, e) for q in range(300) for e in range(400) if q % 5 == e % 4}
+    assert len(lists) < len(pairs) / 10 and {r["n_terms"] for r in lists} == {2}
+    best = S.best_matches(asked, postings, stats, 2).collect()
+    assert {(r["question_id"], r["entry_id"]) for r in best} == {(q, q % 5 + d) for q in range(300) for d in (0, 4) if q % 5 < 4}
