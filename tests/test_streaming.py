@@ -72,3 +72,11 @@ def test_keyword_stream_one_row_per_question(spark, scratch, setup):
     assert sorted(ids) == [10, 11, 12, 13, 14, 15]
     kw = {r["question_id"]: r["keywords"] for r in got.collect()}
     assert kw[13] == [] and set(kw[10]) == {"panda", "food"}
+
+
+def test_small_files_share_a_batch(spark, scratch, setup):
+    _, profile = setup
+    source = write_files(spark, f"{scratch}/in")
+    got = stream.keyword_stream(spark, source, profile, f"{scratch}/kw", batch_size="1m")
+    assert sorted(r["question_id"] for r in got.collect()) == [10, 11, 12, 13, 14, 15]
+    assert spark.read.parquet(f"{scratch}/kw/keywords").select("batch_id").distinct().count() == 1
