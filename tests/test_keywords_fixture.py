@@ -1,5 +1,7 @@
 """Keyword extractors on the worked token sequence ``aa bb cc bb dd ee``."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def test_merge_and_prune(spark):
     df = spark.createDataFrame([(["熊猫", "猫", "吃", "竹", "竹子"],), ([],)], "k array<string>")
     got = [r[0] for r in df.select(K.prune_keywords(F.col("k"))).collect()]
     assert got == [["熊猫", "吃", "竹", "竹子"], []]
+
+
+def test_graphs_ranked_together_equal_single_ones():
+    graphs = [[("aa", "bb", 2.0), ("bb", "cc", 1.0), ("cc", "cc", 1.0)], [("bb", "dd", 1.0)], [("aa", "cc", 3.0), ("aa", "bb", 1.0)]]
+
+    def rank(some):
+        rows = [(i, *edge) for i, edges in enumerate(some) for edge in edges]
+        graph, src, dst, weight = zip(*rows)
+        owner, terms, scores = K.rank_graphs(np.array(graph), pa.array(src + dst), np.array(weight))
+        return {(int(i), t): s for i, t, s in zip(owner, terms.to_pylist(), scores)}
+
+    assert rank(graphs) == {(i, t): s for i, g in enumerate(graphs) for (_, t), s in rank([g]).items()}

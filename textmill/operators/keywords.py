@@ -8,16 +8,18 @@ steps group by ``id`` (plus finer keys), so they add no shuffle:
   than ``span`` positions apart, by looking at the next candidates in order,
   not from a self-join.
 * ``textrank``: 100 synchronous PageRank rounds per text graph (Mihalcea and
-  Tarau, 2004). Each text's edges are collected into one row and iterated by
-  a small vectorised numpy helper.
+  Tarau, 2004). Each text's edges are collected into one row; a small numpy
+  helper ranks many texts at once.
 * ``adjacency_graph``: unweighted edges between neighbouring words of each
   sentence, ranked the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from textmill.session import broadcast_if_small, ship_by_value
 
 DAMPING = 0.85
 ROUNDS = 100
+EDGES_AT_ONCE = 20_000
 TEXTRANK_TAGS = ("n", "ns", "vn", "v")
 
 
@@ -94,52 +97,59 @@ def cooccurrence_graph(texts: DataFrame, stopwords: list[str], tags: DataFrame |
             .groupBy(id_col, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def rank_graph(src, dst, weight, rounds: int = ROUNDS, damping: float = DAMPING,
-               degree_out: bool = False):
-    """TextRank scores of one undirected graph given as edge arrays.
+def rank_graphs(graph: np.ndarray, ends: pa.Array, weight: np.ndarray, rounds: int = ROUNDS,
+                damping: float = DAMPING, degree_out: bool = False):
+    """TextRank scores of separate undirected graphs, ranked together.
 
-    Each edge ``{u, v}`` of weight ``w`` adds ``u -> v`` and ``v -> u`` (a
-    self-loop adds ``u -> u`` twice). ``out(u)`` is the sum of outgoing
-    weights, or with ``degree_out`` the number of distinct neighbours and
-    every edge counting 1. Returns ``(terms, scores)``.
+    ``graph`` numbers the graph of each edge, ``ends`` has the first ends of all
+    edges and then the second ones. Each edge ``{u, v}`` of weight ``w`` adds
+    ``u -> v`` and ``v -> u`` (a self-loop adds ``u -> u`` twice). ``out(u)`` is the
+    sum of outgoing weights, or with ``degree_out`` the number of distinct neighbours and
+    every edge counting 1. Returns the graph, term and score of each vertex, by graph.
     """
-    inv, terms = pd.factorize(np.concatenate([np.asarray(src, dtype=object),
-                                              np.asarray(dst, dtype=object)]), sort=True)
-    m = len(src)
-    s, d = inv[:m], inv[m:]
-    w = np.ones(m) if degree_out else np.asarray(weight, dtype=float)
-    n = len(terms)
+    words = ends.dictionary_encode()
+    codes = words.indices.to_numpy().astype(np.int64)
+    n_words = max(len(words.dictionary), 1)
+    vertices, at = np.unique(np.concatenate([graph, graph]) * n_words + codes, return_inverse=True)
+    owner, n = vertices // n_words, len(vertices)
+    s, d = at[:len(graph)], at[len(graph):]
     if degree_out:
         loop = s == d
-        a = np.concatenate([s, d[~loop]])
-        b = np.concatenate([d, s[~loop]])
-        ww = np.ones(len(a))
+        a, b = np.concatenate([s, d[~loop]]), np.concatenate([d, s[~loop]])
+        w = np.ones(len(a))
     else:
-        a = np.concatenate([s, d])
-        b = np.concatenate([d, s])
-        ww = np.concatenate([w, w])
-    out = np.bincount(a, weights=ww, minlength=n)
-    share = ww / out[a]
-    r = np.full(n, 1.0 / n)
-    base = (1.0 - damping) / n
+        a, b, w = np.concatenate([s, d]), np.concatenate([d, s]), np.concatenate([weight, weight])
+    share = w / np.bincount(a, weights=w, minlength=n)[a]
+    size = np.bincount(owner)[owner] if n else np.ones(0)
+    r, base = 1.0 / size, (1.0 - damping) / size
     for _ in range(rounds):
         r = base + damping * np.bincount(b, weights=r[a] * share, minlength=n)
-    return terms, r
+    return owner, words.dictionary.take(pa.array(vertices % n_words)), r
 
 
-def _rank_batch(src: pd.Series, dst: pd.Series, weight: pd.Series, degree: pd.Series) -> pd.DataFrame:
-    terms, scores = [], []
-    for s, d, w, deg in zip(src, dst, weight, degree):
-        t, r = rank_graph(s, d, w, degree_out=bool(deg))
-        terms.append(list(t))
-        scores.append(r.tolist())
-    return pd.DataFrame({"terms": terms, "scores": scores})
+def _rank_lists(src: pa.ListArray, dst: pa.ListArray, weight: pa.ListArray, degree_out: bool) -> pa.StructArray:
+    lengths = src.value_lengths().to_numpy()
+    graph = np.repeat(np.arange(len(src)), lengths)
+    owner, terms, scores = rank_graphs(graph, pa.concat_arrays([src.flatten(), dst.flatten()]),
+                                       weight.flatten().to_numpy(), degree_out=degree_out)
+    ends = pa.array(np.searchsorted(owner, np.arange(len(src) + 1)).astype(np.int32))
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(ends, terms), pa.ListArray.from_arrays(ends, pa.array(scores))], ["terms", "scores"])
 
 
-def _rank_udf(*cols):
+def _rank_udf(degree_out: bool, *cols):
     # Built on first use: worker processes import this module without a session.
     ship_by_value(__name__)
-    return F.pandas_udf(_rank_batch, "terms array<string>, scores array<double>")(*cols)
+
+    def rank(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for src, dst, weight in batches:
+            # Graphs are ranked together up to a size that fits the processor's cache.
+            group = np.cumsum(src.value_lengths().to_numpy()) // EDGES_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(src)]
+            yield pa.concat_arrays([_rank_lists(*(x.slice(i, j - i) for x in (src, dst, weight)), degree_out)
+                                    for i, j in zip(cuts, cuts[1:])])
+
+    return F.arrow_udf(rank, "terms array<string>, scores array<double>").asNondeterministic()(*cols)
 
 
 def textrank(edges: DataFrame, id_col: str = "id", k: int | None = 3,
@@ -148,7 +158,7 @@ def textrank(edges: DataFrame, id_col: str = "id", k: int | None = 3,
     graphs = (edges.groupBy(id_col)
               .agg(F.collect_list("src").alias("s"), F.collect_list("dst").alias("d"),
                    F.collect_list("weight").alias("w")))
-    ranked = graphs.select(id_col, _rank_udf("s", "d", "w", F.lit(degree_out)).alias("r"))
+    ranked = graphs.select(id_col, _rank_udf(degree_out, "s", "d", "w").alias("r"))
     scored = ranked.select(id_col, F.explode(F.arrays_zip("r.terms", "r.scores")).alias("x")).select(
         id_col, F.col("x.terms").alias("term"), F.col("x.scores").alias("score"))
     if k is None:
