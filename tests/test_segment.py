@@ -2,9 +2,10 @@ import itertools
 import math
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from textmill.operators.segment import best_split, build_trie, prepare_lexicon, segment_runs, split_run
+from textmill.operators.segment import TEXTS_AT_ONCE, best_split, build_trie, in_slices, prepare_lexicon, segment_runs, split_run
 from textmill.sources.wordlists import read_lexicon
 
 LEXICON = [("游戏", 100, "n"), ("玩家", 80, "n"), ("音乐", 90, "n"), ("音乐节", 20, "n"),
@@ -137,3 +138,16 @@ def test_trie_splits_match_brute_force():
         run = "".join(rng.choice("甲乙丙丁戊") for _ in range(rng.randint(1, 8)))
         trie = build_trie({w: math.log(n) - math.log(total) for w, n in words.items()})
         assert split_run(run, trie, -math.log(total)) == brute_force(run, words, total)
+
+
+def test_large_batches_are_taken_apart_in_slices():
+    seen = []
+
+    def work(values, marks):
+        seen.append(len(values))
+        return pa.array([v if m else None for v, m in zip(values.to_pylist(), marks.to_pylist())], pa.int64())
+
+    n = 3 * TEXTS_AT_ONCE + 7
+    got = in_slices(work, pa.array(range(n)), pa.array([k % 2 == 0 for k in range(n)]))
+    assert got.to_pylist() == [k if k % 2 == 0 else None for k in range(n)]
+    assert max(seen) == TEXTS_AT_ONCE and len(in_slices(work, pa.array([], pa.int64()), pa.array([], pa.bool_()))) == 0

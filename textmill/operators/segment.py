@@ -15,7 +15,7 @@ large to send is matched by a join instead, one row for each possible piece.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -32,6 +32,8 @@ from textmill.session import broadcast_if_small, ship_by_value
 
 # A lexicon whose words take up to this many bytes is sent to every task.
 MAX_TRIE_BYTES = 4 << 20
+# Texts that a Python worker takes apart at once.
+TEXTS_AT_ONCE = 100
 
 
 def tokenize_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -114,6 +116,12 @@ def split_run(run: str, trie: dict, single_logp: float) -> list[str]:
     return pieces
 
 
+def in_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``work`` over a few texts at a time: runs and tokens take far more memory as Python objects than in Arrow arrays."""
+    return pa.concat_arrays([work(*(c.slice(i, TEXTS_AT_ONCE) for c in columns))
+                             for i in range(0, max(len(columns[0]), 1), TEXTS_AT_ONCE)])
+
+
 def _split_by_trie(found, han, lex: SegmentLexicon):
     """Column of tokens from a column of runs and one that marks the Han runs among them."""
     ship_by_value(__name__)
@@ -127,10 +135,13 @@ def _split_by_trie(found, han, lex: SegmentLexicon):
             pieces = split_run(run, trie, single_logp)
             return characters.join_unknown(pieces, places.value) if places else pieces
 
+        def tokens_of(texts: pa.Array, marks: pa.Array) -> pa.Array:
+            return pa.array([[piece for run, is_han in zip(rs or [], hs or [])
+                              for piece in (pieces_of(run) if is_han else [run])]
+                             for rs, hs in zip(texts.to_pylist(), marks.to_pylist())], pa.list_(pa.string()))
+
         for texts, marks in batches:
-            yield pa.array([[piece for run, is_han in zip(rs or [], hs or [])
-                             for piece in (pieces_of(run) if is_han else [run])]
-                            for rs, hs in zip(texts.to_pylist(), marks.to_pylist())], pa.list_(pa.string()))
+            yield in_slices(tokens_of, texts, marks)
 
     # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
     return F.arrow_udf(split, "array<string>").asNondeterministic()(found, han)
