@@ -77,6 +77,6 @@ def test_keyword_stream_one_row_per_question(spark, scratch, setup):
 def test_small_files_share_a_batch(spark, scratch, setup):
     _, profile = setup
     source = write_files(spark, f"{scratch}/in")
-    got = stream.keyword_stream(spark, source, profile, f"{scratch}/kw", batch_size="1m")
+    got = stream.keyword_stream(spark, source, profile, f"{scratch}/kw", batch_size=1 << 20)
     assert sorted(r["question_id"] for r in got.collect()) == [10, 11, 12, 13, 14, 15]
     assert spark.read.parquet(f"{scratch}/kw/keywords").select("batch_id").distinct().count() == 1
