@@ -59,6 +59,22 @@ def test_saved_index_reads_only_the_buckets_of_the_terms(spark, scratch):
     assert matches(empty) == []
 
 
+def test_a_long_answer_is_not_saved_for_every_question(spark, scratch):
+    """Questions made up for the test that one long entry answers: its text is added when the answers are read."""
+    profile = qa.TextProfile(
+        tokenize=qa.latin_tokenize, stopwords=[], idf=spark.createDataFrame([("apple", 2.0)], "term string, idf double"),
+        default_idf=spark.createDataFrame([(2.0,)], "median_idf double"))
+    entries = spark.createDataFrame([(1, "", "", "apple:" + "bake " * 5000), (2, "", "", "pear:cut")],
+                                    "entry_id long, title string, path string, content string")
+    questions = spark.range(60).selectExpr("id question_id", "timestamp'2026-01-01' asked_at", "if(id < 50, 'apple', 'plum') question")
+    index = qa.index_entries(entries, profile)
+    found = qa.best_entries(questions, index, profile)
+    assert max(len(str(r)) for r in found.collect()) < 200
+    answers = qa.with_answers(found, entries).collect()
+    assert {(r["question_id"], r["entry_id"], r["answer"] and len(r["answer"][0])) for r in answers} == {
+        (k, 1, 25000) if k < 50 else (k, None, None) for k in range(60)} and len(answers) == 60
+
+
 def test_unanswered_questions_are_the_misses(spark, base):
     answers = qa.answer_questions(spark, base)
     assert {r[0] for r in qa.unanswered_questions(spark, base).select("question_id").collect()} == {
