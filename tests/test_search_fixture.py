@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmill.operators import search as S
-from textmill.plans.qa import latin_tokenize
+from textmill.plans.qa import TEXT, latin_tokenize, question_texts
 from textmill.sources.knowledge_base import answer_fields
 
 ENTRIES = [(1, "panda food:bamboo shoots"), (2, "panda home:sichuan forest:china"),
@@ -74,3 +74,10 @@ def test_matches_leave_the_tasks_as_lists(spark):
     assert len(lists) < len(pairs) / 10 and {r["n_terms"] for r in lists} == {2}
     best = S.best_matches(asked, postings, stats, 2).collect()
     assert {(r["question_id"], r["entry_id"]) for r in best} == {(q, q % 5 + d) for q in range(300) for d in (0, 4) if q % 5 < 4}
+
+
+def test_keys_of_texts_are_short(spark):
+    """Every shuffle of keyword work carries them."""
+    questions = spark.createDataFrame([("panda",), ("Panda",), ("panda",), ("",), (None,)], "question string")
+    keys = [bytes(r[TEXT]) for r in question_texts(questions).collect()]
+    assert len(keys) == len(set(keys)) == 3 and {len(k) for k in keys} == {16}
