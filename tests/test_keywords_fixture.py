@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as K
+from textmill.session import deal_tokens
 
 TOKENS = ["aa", "bb", "cc", "bb", "dd", "ee"]
 
@@ -77,3 +78,14 @@ def test_graphs_ranked_together_equal_single_ones():
         return {(int(i), t): s for i, t, s in zip(owner, terms.to_pylist(), scores)}
 
     assert rank(graphs) == {(i, t): s for i, g in enumerate(graphs) for (_, t), s in rank([g]).items()}
+
+
+def test_only_whole_texts_are_shuffled(spark, texts):
+    ranked = K.textrank_keywords(deal_tokens(texts, "id"), [], None)
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r)[1:3] for r in ranked.orderBy("rank").collect()] == [(0, "bb"), (1, "cc"), (2, "dd")]
+
+
+def test_merging_keeps_texts_without_keywords(spark):
+    rows = spark.createDataFrame([(1, 0, "aa"), (1, 1, None), (2, 0, None)], "id long, rank int, term string")
+    assert dict(map(tuple, K.merge_keywords(rows).collect())) == {1: ["aa"], 2: []}

@@ -159,11 +159,14 @@ def textrank(edges: DataFrame, id_col: str = "id", k: int | None = 3,
               .agg(F.collect_list("src").alias("s"), F.collect_list("dst").alias("d"),
                    F.collect_list("weight").alias("w")))
     ranked = graphs.select(id_col, _rank_udf(degree_out, "s", "d", "w").alias("r"))
-    scored = ranked.select(id_col, F.explode(F.arrays_zip("r.terms", "r.scores")).alias("x")).select(
-        id_col, F.col("x.terms").alias("term"), F.col("x.scores").alias("score"))
+    both = F.arrays_zip("r.terms", "r.scores")
     if k is None:
-        return scored
-    return top_k(scored, id_col, "score", k).select(id_col, "rank", "term", "score")
+        return ranked.select(id_col, F.explode(both).alias("x")).select(
+            id_col, F.col("x.terms").alias("term"), F.col("x.scores").alias("score"))
+    # The order of ``top_k``, inside the row that has all terms of the text.
+    best = F.slice(F.array_sort(F.transform(both, lambda x: F.struct(
+        (-F.round(x["scores"], RANK_PLACES)).alias("order"), x["terms"].alias("term"), x["scores"].alias("score")))), 1, k)
+    return ranked.select(id_col, F.posexplode(best).alias("rank", "x")).select(id_col, "rank", "x.term", "x.score")
 
 
 def textrank_keywords(texts: DataFrame, stopwords: list[str], tags: DataFrame | None,
@@ -196,15 +199,17 @@ def adjacency_keywords(sentences: DataFrame, stopwords: list[str], k: int = 20,
 
 def merge_keywords(*ranked: DataFrame, id_col: str = "id") -> DataFrame:
     """Ordered union of ranked lists ``id, rank, term``: the first list's
-    terms, then the second's new ones, and so on. ``id, keywords``."""
+    terms, then the second's new ones, and so on. ``id, keywords``.
+
+    A row without a term adds no keyword but keeps its id in the result.
+    """
     parts = None
     for priority, df in enumerate(ranked):
         part = df.select(id_col, "term", F.lit(priority).alias("p"), "rank")
         parts = part if parts is None else parts.unionByName(part)
-    first = parts.groupBy(id_col, "term").agg(F.min(F.struct("p", "rank")).alias("o"))
-    return first.groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("o", "term"))),
-                    lambda x: x["term"]).alias("keywords"))
+    listed = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("p", "rank", "term")))
+    return parts.groupBy(id_col).agg(
+        F.array_distinct(F.transform(F.array_sort(listed), lambda x: x["term"])).alias("keywords"))
 
 
 def prune_keywords(keywords: Column) -> Column:

@@ -26,7 +26,7 @@ from textmill.operators import keywords as K
 from textmill.operators import search as S
 from textmill.operators.clean import stopword_list
 from textmill.operators.segment import SegmentLexicon, prepare_lexicon, segment_runs
-from textmill.session import cut_lineage, new_run_dir, shared_dir
+from textmill.session import cut_lineage, deal_tokens, new_run_dir, save_rows, shared_dir
 from textmill.sources.knowledge_base import answer_fields, read_knowledge_base
 from textmill.sources.records import read_questions
 from textmill.sources.tables import read_table
@@ -156,25 +156,26 @@ def adjacency_by_text(texts: DataFrame, profile: TextProfile, k: int = 20) -> Da
 
 
 def merged_by_text(texts: DataFrame, profile: TextProfile) -> DataFrame:
-    """The three ranked lists merged; texts and tokens are materialised once
-    because all three extractors read them."""
-    both = cut_lineage(tokens_with_breaks(texts, profile))
+    """The three ranked lists merged, empty for texts without keywords.
+
+    Tokens are saved once because all three extractors read them, and dealt out by
+    text, so that no extractor shuffles rows of single tokens.
+    """
+    both = deal_tokens(save_rows(tokens_with_breaks(texts, profile)), TEXT)
     tokens = text_tokens(texts, profile, both)
     tfidf = K.tfidf_keywords(tokens, profile.idf, profile.default_idf, profile.stopwords, 3, TEXT)
     ranked = K.textrank(K.cooccurrence_graph(tokens, profile.stopwords, profile.tags, 5, TEXT),
                         TEXT, 3)
     adjacency = K.adjacency_keywords(sentence_tokens(texts, profile, both), profile.stopwords,
                                      20, TEXT)
-    return K.merge_keywords(tfidf, ranked, adjacency, id_col=TEXT)
+    every = both.select(TEXT, F.lit(0).alias("rank"), F.lit(None).cast("string").alias("term"))
+    return K.merge_keywords(tfidf, ranked, adjacency, every, id_col=TEXT)
 
 
 def keywords_by_text(texts: DataFrame, profile: TextProfile, prune: bool = True) -> DataFrame:
     """``text_key, keywords`` for every distinct text (empty when none)."""
     merged = merged_by_text(texts, profile)
-    if prune:
-        merged = merged.select(TEXT, K.prune_keywords(F.col("keywords")).alias("keywords"))
-    return (texts.join(merged, TEXT, "left")
-            .select(TEXT, F.coalesce("keywords", _empty()).alias("keywords")))
+    return merged.select(TEXT, K.prune_keywords(F.col("keywords")).alias("keywords")) if prune else merged
 
 
 def per_question(questions: DataFrame, by_text: DataFrame, cols: list[str | Column]) -> DataFrame:
@@ -187,8 +188,9 @@ def query_terms(keywords: DataFrame, profile: TextProfile) -> DataFrame:
     """Distinct search terms of each text's keywords: ``text_key, term``."""
     kws = keywords.select(TEXT, F.posexplode("keywords").alias("k", "kw"))
     tokens = profile.tokenize(kws, [TEXT, "k"], "kw")
-    return S.search_terms(tokens, [TEXT, "k"], profile.stopwords, profile.subwords).select(
-        TEXT, "term").distinct()
+    terms = S.search_terms(tokens, [TEXT, "k"], profile.stopwords, profile.subwords)
+    # Grouped by text alone, as in all that follows.
+    return terms.groupBy(TEXT).agg(F.collect_set("term").alias("held")).select(TEXT, F.explode("held").alias("term"))
 
 
 # ---------------------------------------------------------------- index
@@ -207,12 +209,12 @@ class KnowledgeIndex:
 
 
 def entry_terms(entries: DataFrame, profile: TextProfile) -> DataFrame:
-    tokens = profile.tokenize(entries.select("entry_id", "content"), ["entry_id"], "content")
+    tokens = deal_tokens(save_rows(profile.tokenize(entries.select("entry_id", "content"), ["entry_id"], "content")), "entry_id")
     return S.search_terms(tokens, ["entry_id"], profile.stopwords, profile.subwords)
 
 
 def index_entries(entries: DataFrame, profile: TextProfile) -> KnowledgeIndex:
-    postings, stats = S.build_index(cut_lineage(entry_terms(entries, profile)), entries)
+    postings, stats = S.build_index(entry_terms(entries, profile), entries)
     return KnowledgeIndex(entries, postings, stats)
 
 
