@@ -81,3 +81,10 @@ def test_keys_of_texts_are_short(spark):
     questions = spark.createDataFrame([("panda",), ("Panda",), ("panda",), ("",), (None,)], "question string")
     keys = [bytes(r[TEXT]) for r in question_texts(questions).collect()]
     assert len(keys) == len(set(keys)) == 3 and {len(k) for k in keys} == {16}
+
+
+def test_sets_with_a_term_of_no_entry_are_left_out(spark):
+    sets = spark.createDataFrame([(b"a", ["x", "y"]), (b"a", ["x", "y"]), (b"b", ["x", "z"])], "set_key binary, held array<string>")
+    numbers = spark.createDataFrame([("x", 5), ("y", 7)], "term string, number long")
+    found = {every: sorted((bytes(r[0]), sorted(r[1])) for r in S.number_terms(sets, numbers, every).collect()) for every in (True, False)}
+    assert found == {True: [(b"a", [5, 7])], False: [(b"a", [5, 7]), (b"b", [-1, 5])]}
