@@ -80,3 +80,10 @@ def test_small_files_share_a_batch(spark, scratch, setup):
     got = stream.keyword_stream(spark, source, profile, f"{scratch}/kw", batch_size=1 << 20)
     assert sorted(r["question_id"] for r in got.collect()) == [10, 11, 12, 13, 14, 15]
     assert spark.read.parquet(f"{scratch}/kw/keywords").select("batch_id").distinct().count() == 1
+
+
+def test_batches_are_worked_on_with_adaptive_execution(spark, scratch):
+    seen = []
+    stream._run(stream.read_question_stream(spark, write_files(spark, f"{scratch}/in")),
+                lambda batch, _: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")), f"{scratch}/checkpoint")
+    assert seen and set(seen) == {"true"}
