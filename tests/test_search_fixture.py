@@ -88,3 +88,9 @@ def test_sets_with_a_term_of_no_entry_are_left_out(spark):
     numbers = spark.createDataFrame([("x", 5), ("y", 7)], "term string, number long")
     found = {every: sorted((bytes(r[0]), sorted(r[1])) for r in S.number_terms(sets, numbers, every).collect()) for every in (True, False)}
     assert found == {True: [(b"a", [5, 7])], False: [(b"a", [5, 7]), (b"b", [-1, 5])]}
+
+
+def test_repeated_entries_count_each_time(spark):
+    terms = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "entry_id long, term string")
+    _, stats = S.build_index(terms, spark.createDataFrame([(1,), (1,), (2,), (3,)], "entry_id long"))
+    assert tuple(stats.first()) == (4, 5 / 4)

@@ -65,9 +65,10 @@ def build_index(terms: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFr
     """
     tf = terms.groupBy("entry_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     postings = save_rows(tf.select("term", "entry_id", "tf", F.sum("tf").over(Window.partitionBy("entry_id")).alias("dl")))
-    total = postings.agg(F.coalesce(F.sum("tf"), F.lit(0)).alias("total"))
-    stats = entries.agg(F.count(F.lit(1)).alias("n_entries")).crossJoin(F.broadcast(total)).select(
-        "n_entries", (F.col("total") / F.col("n_entries")).alias("avgdl"))
+    dl = postings.groupBy("entry_id").agg(F.max("dl").alias("dl"))
+    stats = (entries.select("entry_id").join(dl, "entry_id", "left")
+             .agg(F.count(F.lit(1)).alias("n_entries"),
+                  (F.coalesce(F.sum("dl"), F.lit(0)) / F.count(F.lit(1))).alias("avgdl")))
     return postings, stats
 
 
