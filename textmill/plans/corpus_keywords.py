@@ -9,7 +9,7 @@ from textmill.operators import keywords as K
 from textmill.operators import terms as T
 from textmill.operators.segment import segment_runs
 from textmill.plans.corpus import HanProfile, clean_corpus, load_corpus
-from textmill.session import cut_lineage
+from textmill.session import cut_lineage, deal_tokens, save_rows
 
 
 def document_keywords_tfidf(clean: DataFrame, k: int = 3) -> DataFrame:
@@ -33,9 +33,12 @@ def corpus_keywords_tfidf(spark: SparkSession, base: str, k: int = 3) -> DataFra
 def corpus_keywords_textrank(spark: SparkSession, base: str, k: int = 3,
                              span: int = 5) -> DataFrame:
     """TextRank keywords of every document, applied to its full text as to a
-    question: all tokens give positions, candidate nouns and verbs the graph."""
+    question: all tokens give positions, candidate nouns and verbs the graph.
+
+    Token lists are dealt out by document, so that a task unfolds and sorts a
+    limited number of tokens however large the corpus is."""
     profile = HanProfile.load(spark, base)
     docs = load_corpus(spark, base).select("doc_id", "text")
-    tokens = segment_runs(docs, profile.segmenter)
+    tokens = deal_tokens(save_rows(segment_runs(docs, profile.segmenter)), "doc_id")
     return K.textrank_keywords(tokens, profile.stopwords, profile.lexicon.select("word", "tag"),
                                k, span, "doc_id")
