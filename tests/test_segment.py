@@ -5,6 +5,8 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from textmill.operators import segment
+from textmill.operators.characters import join_unknown, place_model
 from textmill.operators.segment import TEXTS_AT_ONCE, best_split, build_trie, in_slices, prepare_lexicon, segment_runs, split_run
 from textmill.sources.wordlists import read_lexicon
 
@@ -151,3 +153,25 @@ def test_large_batches_are_taken_apart_in_slices():
     got = in_slices(work, pa.array(range(n)), pa.array([k % 2 == 0 for k in range(n)]))
     assert got.to_pylist() == [k if k % 2 == 0 else None for k in range(n)]
     assert max(seen) == TEXTS_AT_ONCE and len(in_slices(work, pa.array([], pa.int64()), pa.array([], pa.bool_()))) == 0
+
+
+def test_runs_split_together_equal_single_ones(monkeypatch):
+    """Texts of many runs are taken apart in blocks, with and without a model for unknown words."""
+    rng = random.Random(9)
+    words = {"".join(rng.choice("甲乙丙丁𠀀") for _ in range(rng.randint(1, 4))): rng.randint(1, 9) for _ in range(40)}
+    trie, single = build_trie({w: math.log(n / 200) for w, n in words.items()}), -math.log(200)
+    model = place_model({c: tuple(rng.randint(0, 20) for _ in range(4)) for c in "甲乙丙丁𠀀"}, 30)
+    texts = [None, [], *([("é1" if rng.random() < .2 else "".join(rng.choice("甲乙丙丁𠀀戊") for _ in range(rng.randint(1, 20))))
+                          for _ in range(rng.randint(0, 9))] for _ in range(90))]
+    runs = pa.array(texts, pa.list_(pa.string()))
+    han = pa.array([t and [r != "é1" for r in t] for t in texts], pa.list_(pa.bool_()))
+    monkeypatch.setattr(segment, "RUN_BYTES_AT_ONCE", 300)
+    for places in (None, model):
+        def pieces(run):
+            found = split_run(run, trie, single)
+            return join_unknown(found, places) if places else found
+
+        expected = [[p for run in t or [] for p in ([run] if run == "é1" else pieces(run))] for t in texts]
+        assert segment.split_texts(runs, han, trie, single, places).to_pylist() == expected
+        assert segment.split_texts(runs.slice(5, 20), han.slice(5, 20), trie, single, places).to_pylist() == expected[5:25]
+    assert segment.split_texts(runs.slice(0, 2), han.slice(0, 2), trie, single, model).to_pylist() == [[], []]

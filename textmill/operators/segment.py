@@ -18,8 +18,10 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark import Broadcast
 
@@ -32,8 +34,11 @@ from textmill.session import broadcast_if_small, ship_by_value
 
 # A lexicon whose words take up to this many bytes is sent to every task.
 MAX_TRIE_BYTES = 4 << 20
-# Texts that a Python worker takes apart at once.
-TEXTS_AT_ONCE = 100
+# Tables of the beginnings of words, by length.
+Trie = list[tuple[np.ndarray, np.ndarray]]
+# Texts that a Python worker takes apart at once, and bytes of their runs (one run at least).
+TEXTS_AT_ONCE = 1000
+RUN_BYTES_AT_ONCE = 1 << 18
 
 
 def tokenize_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,49 +84,157 @@ def prepare_lexicon(lexicon: DataFrame, max_bytes: int = MAX_TRIE_BYTES) -> Segm
     return SegmentLexicon(words, ln_total, max_len, sent)
 
 
-def build_trie(words: dict[str, float]) -> dict:
-    """Nested dictionaries by character; a word's log probability lies under the empty key of its last one."""
-    trie: dict = {}
-    for word, logp in words.items():
-        node = trie
-        for char in word:
-            node = node.setdefault(char, {})
-        node[""] = logp
-    return trie
+def build_trie(words: dict[str, float]) -> Trie:
+    """One table for each depth: the steps that lead on, sorted, and the log probability of the word that ends there.
 
+    A step is the place of the earlier one in its own table and a character. Where no word ends, the value is -inf.
+    """
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    starts, logps = np.cumsum(lengths) - lengths, np.fromiter(words.values(), np.float64, len(words))
+    node, alive, trie = np.zeros(len(words), np.int64), np.flatnonzero(lengths), []
+    while len(alive):
+        steps, node[alive] = np.unique(node[alive] << 21 | chars[starts[alive] + len(trie)], return_inverse=True)
+        ending = alive[lengths[alive] == len(trie) + 1]
+        logp = np.full(len(steps), -np.inf)
+        logp[node[ending]] = logps[ending]
+        trie.append((steps, logp))
+        alive = alive[lengths[alive] > len(trie)]
+    return trie
 
-def split_run(run: str, trie: dict, single_logp: float) -> list[str]:
-    """Most probable split of ``run`` into words of the trie and single characters.
 
-    Works from right to left: the best value of a suffix is the largest
-    ``logp + best(rest)``, equal values going to the longer piece. A character that
-    is no word counts with ``single_logp``, the log probability of frequency 1.
+def find_words(chars: np.ndarray, trie: Trie) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``length, places, logps`` of the words in ``chars``, by length. The trie is followed from all places at once."""
+    at, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+    for depth, (steps, logp) in enumerate(trie):
+        if depth and len(at) and at[-1] + depth >= len(chars):
+            inside = at + depth < len(chars)
+            at, node = at[inside], node[inside]
+        step = node << 21 | chars[at + depth]
+        node = np.minimum(np.searchsorted(steps, step), len(steps) - 1)
+        known = steps[node] == step
+        at, node = at[known], node[known]
+        if not len(at):
+            return
+        ends = logp[node] > -np.inf
+        if ends.any():
+            yield depth + 1, at[ends], logp[node[ends]]
+
+
+def split_runs(chars: np.ndarray, lengths: np.ndarray, trie: Trie, single_logp: float) -> np.ndarray:
+    """Which of ``chars`` begin a piece in the most probable splits of runs into words of the trie and single characters.
+
+    The runs lie one after another in ``chars``. All are worked on together from their ends to the
+    left: the best value of a suffix is the largest ``logp + best(rest)``, equal values going to the longer piece. A
+    character that is no word counts with ``single_logp``, the log probability of frequency 1.
     """
-    n = len(run)
-    value, choice = [0.0] * (n + 1), [1] * n
-    for i in range(n - 1, -1, -1):
-        node = trie.get(run[i])
-        best = (single_logp if node is None else node.get("", single_logp)) + value[i + 1]
-        end = i + 1
-        while node is not None and end < n:
-            node = node.get(run[end])
-            end += 1
-            if node is not None and "" in node and (total := node[""] + value[end]) >= best:
-                best, choice[i] = total, end - i
-        value[i] = best
-    pieces, i = [], 0
-    while i < n:
-        pieces.append(run[i:i + choice[i]])
-        i += choice[i]
-    return pieces
+    # Places are kept by their distance to the end of the run, and the longest runs come first at each distance.
+    order = np.argsort(-lengths, kind="stable")
+    rank = np.empty(len(lengths), np.int64)
+    rank[order] = np.arange(len(lengths))
+    longest = int(lengths.max(initial=0))
+    first = np.concatenate([[0], np.cumsum(len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest + 1)))])
+    ends = np.cumsum(lengths)
+    left = np.repeat(ends, lengths) - np.arange(len(chars))
+    slot = first[left] + np.repeat(rank, lengths)
+    found = {1: np.full(first[-1], single_logp)}
+    for length, at, logp in find_words(chars, trie):
+        inside = left[at] >= length
+        if length > 1 and inside.any():
+            found[length] = np.full(first[-1], -np.inf)
+        if length in found:
+            found[length][slot[at[inside]]] = logp[inside]
+    value, choice = np.zeros(first[-1]), np.ones(first[-1], np.int64)
+    for distance in range(1, longest + 1):
+        here = slice(first[distance], first[distance + 1])
+        n, best, chosen = here.stop - here.start, value[here], choice[here]
+        for length, logp in found.items():
+            if length > distance:
+                break
+            rest = first[distance - length]
+            total = logp[here] + value[rest:rest + n]
+            if length == 1:
+                best[:] = total
+                continue
+            better = (total >= best) & (total > -np.inf)
+            best[better], chosen[better] = total[better], length
+    begins, at = np.zeros(len(chars) + 1, bool), (ends - lengths)[lengths > 0]
+    stops = ends[lengths > 0]
+    while len(at):
+        begins[at] = True
+        at = at + choice[slot[at]]
+        inside = at < stops
+        at, stops = at[inside], stops[inside]
+    return begins[:-1]
+
+
+def split_run(run: str, trie: Trie, single_logp: float) -> list[str]:
+    """The pieces of one run."""
+    chars = np.frombuffer(run.encode("utf-32-le"), np.uint32).astype(np.int64)
+    cuts = [*np.flatnonzero(split_runs(chars, np.array([len(run)]), trie, single_logp)).tolist(), len(run)]
+    return [run[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def in_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
-    """``work`` over a few texts at a time: runs and tokens take far more memory as Python objects than in Arrow arrays."""
+    """``work`` over some texts at a time, so that its memory doesn't grow with the batch."""
     return pa.concat_arrays([work(*(c.slice(i, TEXTS_AT_ONCE) for c in columns))
                              for i in range(0, max(len(columns[0]), 1), TEXTS_AT_ONCE)])
 
 
+def join_singles(chars: np.ndarray, lengths: np.ndarray, begins: np.ndarray, places: tuple) -> None:
+    """Split the rows of single characters that are left in the runs anew, by the character model; ``begins`` is changed."""
+    first = np.zeros(len(chars) + 1, bool)
+    first[np.cumsum(lengths) - lengths] = True
+    single = begins & np.append(begins[1:], True)
+    edge = np.diff(np.concatenate([[False], single, [False]]).astype(np.int8))
+    starts = np.flatnonzero((edge[:-1] == 1) | (single & first[:-1]))
+    stops = np.flatnonzero((edge[1:] == -1) | (single & first[1:])) + 1
+    text = chars.astype(np.uint32).tobytes().decode("utf-32-le")
+    for start, stop in zip(starts[stops - starts > 1].tolist(), stops[stops - starts > 1].tolist()):
+        begins[start:stop] = False
+        for word in characters.split_by_places(text[start:stop], places):
+            begins[start] = True
+            start += len(word)
+
+
+def split_texts(texts: pa.ListArray, marks: pa.ListArray, trie: Trie, single_logp: float,
+                places: tuple | None = None) -> pa.ListArray:
+    """The tokens of each text from its runs; ``marks`` tells which of them are Han runs.
+
+    Tokens have the same bytes as the runs, so only the places where they begin are worked out.
+    """
+    runs, han = texts.flatten().cast(pa.string()), marks.flatten().to_numpy(zero_copy_only=False).astype(bool)
+    sizes = pc.binary_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
+    per_run, offsets, data, at, done = np.zeros(len(runs), np.int64), [], [], 0, 0
+    ends = np.cumsum(sizes)
+    while at < len(runs):
+        stop = max(at + 1, int(np.searchsorted(ends, done + RUN_BYTES_AT_ONCE, "right")))
+        text = "".join(runs.slice(at, stop - at).to_pylist())
+        raw = np.frombuffer(text.encode(), np.uint8)
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        byte = np.flatnonzero((raw & 0xC0) != 0x80)
+        run_starts = np.searchsorted(byte, ends[at:stop] - sizes[at:stop] - done)
+        lengths = np.diff(run_starts, append=len(chars))
+        in_han = np.repeat(han[at:stop], lengths)
+        begins = np.zeros(len(chars), bool)
+        begins[run_starts[lengths > 0]] = True
+        own, own_lengths = chars[in_han], lengths[han[at:stop]]
+        cuts = split_runs(own, own_lengths, trie, single_logp)
+        if places is not None:
+            join_singles(own, own_lengths, cuts, places)
+        begins[in_han] = cuts
+        total = np.concatenate([[0], np.cumsum(begins)])
+        per_run[at:stop] = total[run_starts + lengths] - total[run_starts]
+        offsets.append(byte[begins] + done)
+        data.append(raw)
+        at, done = stop, int(ends[stop - 1])
+    joined = np.concatenate([*offsets, [done]]).astype(np.int32)
+    tokens = pa.StringArray.from_buffers(len(joined) - 1, pa.py_buffer(joined), pa.py_buffer(np.concatenate([*data, np.zeros(0, np.uint8)])))
+    n_runs = pc.fill_null(texts.value_lengths(), 0).to_numpy(zero_copy_only=False)
+    before = np.concatenate([[0], np.cumsum(per_run)])[np.concatenate([[0], np.cumsum(n_runs)])]
+    return pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), tokens)
+
+
 def _split_by_trie(found, han, lex: SegmentLexicon):
     """Column of tokens from a column of runs and one that marks the Han runs among them."""
     ship_by_value(__name__)
@@ -130,18 +243,8 @@ def _split_by_trie(found, han, lex: SegmentLexicon):
 
     def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         trie = build_trie(sent.value)
-
-        def pieces_of(run: str) -> list[str]:
-            pieces = split_run(run, trie, single_logp)
-            return characters.join_unknown(pieces, places.value) if places else pieces
-
-        def tokens_of(texts: pa.Array, marks: pa.Array) -> pa.Array:
-            return pa.array([[piece for run, is_han in zip(rs or [], hs or [])
-                              for piece in (pieces_of(run) if is_han else [run])]
-                             for rs, hs in zip(texts.to_pylist(), marks.to_pylist())], pa.list_(pa.string()))
-
         for texts, marks in batches:
-            yield in_slices(tokens_of, texts, marks)
+            yield in_slices(lambda t, m: split_texts(t, m, trie, single_logp, places and places.value), texts, marks)
 
     # Marked non-deterministic, or the optimiser copies it into later filters and runs it twice.
     return F.arrow_udf(split, "array<string>").asNondeterministic()(found, han)

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,11 @@ def placed_words(docs: DataFrame, lex: SegmentLexicon) -> DataFrame:
 
     def starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([list(accumulate(map(len, tokens), initial=0))[:-1] for tokens in lists.to_pylist()],
-                           pa.list_(pa.int64()))
+            lengths = pc.utf8_length(lists.flatten()).to_numpy(zero_copy_only=False).astype(np.int64)
+            sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            before = np.concatenate([[0], np.cumsum(lengths)])
+            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(before[:-1] - np.repeat(before[ends[:-1]], sizes)))
 
     tokens = segment_runs(docs, lex).withColumn("starts", F.arrow_udf(starts, "array<long>")("tokens"))
     return (tokens.select("doc_id", F.explode(F.arrays_zip("starts", "tokens")).alias("t"))
