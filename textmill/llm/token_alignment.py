@@ -13,6 +13,7 @@ put together from their words.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -170,9 +171,16 @@ def align_texts(docs: DataFrame, files: Tokenizers, text_col: str = "text", name
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(files)
-        for texts in batches:
-            found = [pa.array(map(_summary, aligner.texts(block)), kind) for block in text_blocks(texts)]
-            yield pa.concat_arrays(found) if found else pa.array([], kind)
+        # Remembered words hold no reference cycles, and looking for some would take a tenth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for texts in batches:
+                found = [pa.array(map(_summary, aligner.texts(block)), kind) for block in text_blocks(texts)]
+                yield pa.concat_arrays(found) if found else pa.array([], kind)
+        finally:
+            if collecting:
+                gc.enable()
 
     aligned = F.arrow_udf(run, schema).asNondeterministic()
     return docs.withColumn(name, aligned(F.col(text_col).cast("string").cast("binary")))
