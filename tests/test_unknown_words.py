@@ -4,7 +4,9 @@ import itertools
 import math
 import random
 
-from textmill.operators.characters import BEGIN, END, MIDDLE, SINGLE, place_model, split_by_places
+import numpy as np
+
+from textmill.operators.characters import BEGIN, END, MIDDLE, SINGLE, mark_words, place_model, place_table, split_by_places
 from textmill.operators.segment import prepare_lexicon, segment_runs
 from textmill.plans import new_words
 from textmill.sources.wordlists import read_lexicon, read_lexicon_file
@@ -51,6 +53,26 @@ def test_places_are_the_most_probable_ones():
         assert math.isclose(value(got), max(map(value, splits)))
 
 
+def test_rows_decoded_together_are_split_as_alone():
+    rng = random.Random(7)
+    for counts, long_words in (({c: tuple(rng.randint(0, 9) for _ in range(4)) for c in "甲乙丙丁"}, 12), ({}, 0)):
+        model = place_model(counts, long_words)
+        rows = ["".join(rng.choice("甲乙丙丁戊𠀀") for _ in range(rng.randint(1, 12))) for _ in range(300)]
+        stops = np.cumsum([len(r) for r in rows])
+        starts = stops - [len(r) for r in rows]
+        chars = np.array([ord(c) for c in "".join(rows)])
+        want = {int(start) + sum(map(len, words[:i])) for start, row in zip(starts, rows)
+                for words in [split_by_places(row, model)] for i in range(len(words))}
+        assert set(np.flatnonzero(mark_words(chars, starts, stops, place_table(model))).tolist()) == want
+        assert not mark_words(chars, starts[:0], stops[:0], place_table(model)).any()
+
+
+def test_places_count_all_characters(spark):
+    docs = spark.createDataFrame([(1, "甲天地，乙天地ab c"), (2, "甲"), (3, None), (3, "天地")], "doc_id long, text string")
+    placed = new_words.placed_words(docs, prepare_lexicon(lexicon_of(spark, ("天地", 10, "n"))))
+    assert sorted(map(tuple, placed.collect())) == [(1, 1, "天地"), (1, 4, "天地"), (1, 6, "ab"), (3, 0, "天地")]
+
+
 def test_model_without_a_lexicon_keeps_all_characters():
     model = place_model({}, 0)
     assert split_by_places("", model) == []

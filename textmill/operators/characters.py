@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ BEGIN, MIDDLE, END, SINGLE = range(4)
 BEFORE = ((END, SINGLE), (BEGIN, MIDDLE), (BEGIN, MIDDLE), (END, SINGLE))
 # Share of a character's probability that comes from its frequency in any place.
 ANY_PLACE = 0.01
+# Longer rows of characters are few; each is decoded alone.
+LONGEST_TOGETHER = 64
 
 
 def learn_places(lexicon: DataFrame) -> Broadcast:
@@ -96,6 +100,47 @@ def split_by_places(text: str, model: tuple) -> list[str]:
     return words[::-1]
 
 
+def place_table(model: tuple) -> tuple[np.ndarray, np.ndarray, list]:
+    """``model`` for many rows at once: its characters in order, their places with those of an unseen one last, and the steps."""
+    by_char, unseen, steps = model
+    known = sorted(by_char)
+    return np.array([ord(c) for c in known], np.int64), np.array([*(by_char[c] for c in known), unseen]), steps
+
+
+def mark_words(chars: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: tuple) -> np.ndarray:
+    """Where the words begin in the rows ``chars[start:stop]``, of one character or more, split as ``split_by_places`` does.
+
+    All rows are decoded together, the longest first, so that those that go on are always the first ones.
+    """
+    known, places, steps = table
+    order = np.argsort(starts - stops, kind="stable")
+    starts, stops = starts[order], stops[order]
+    lengths = stops - starts
+    going_on = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1))  # rows longer than 0, 1, 2, ...
+
+    def seen(at: np.ndarray) -> np.ndarray:
+        row = np.searchsorted(known, chars[at])
+        return places[np.where(np.append(known, -1)[row] == chars[at], row, len(known))]
+
+    value, came_from = seen(starts) + np.array(steps[END]), []
+    for at, n in enumerate(going_on[1:-1].tolist(), 1):
+        now, best = seen(starts[:n] + at), np.empty((n, 4), np.int8)
+        before = value[:n].copy()
+        for place, (one, other) in enumerate(BEFORE):
+            a, b = before[:, one] + steps[one][place], before[:, other] + steps[other][place]
+            best[:, place] = np.where(b > a, other, one)
+            value[:n, place] = np.maximum(a, b) + now[:, place]
+        came_from.append(best)
+    begins = np.zeros(len(chars), bool)
+    begins[starts] = True
+    place = np.where(value[:, SINGLE] > value[:, END], SINGLE, END)
+    for at in range(len(came_from), 0, -1):
+        n = going_on[at]
+        place[:n] = came_from[at - 1][np.arange(n), place[:n]]
+        begins[starts[:n] + at] = (place[:n] == END) | (place[:n] == SINGLE)
+    return begins
+
+
 def join_unknown(pieces: list[str], model: tuple) -> list[str]:
     """Pieces of one run, its rows of single characters split anew by the model."""
     out, row = [], []

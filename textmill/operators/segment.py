@@ -181,18 +181,25 @@ def in_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
                              for i in range(0, max(len(columns[0]), 1), TEXTS_AT_ONCE)])
 
 
-def join_singles(chars: np.ndarray, lengths: np.ndarray, begins: np.ndarray, places: tuple) -> None:
-    """Split the rows of single characters that are left in the runs anew, by the character model; ``begins`` is changed."""
+def join_singles(chars: np.ndarray, lengths: np.ndarray, begins: np.ndarray, places: tuple, table: tuple) -> None:
+    """Split the rows of single characters that are left in the runs anew, by the character model; ``begins`` is changed.
+
+    ``table`` is the model ``places`` for many rows at once.
+    """
     first = np.zeros(len(chars) + 1, bool)
     first[np.cumsum(lengths) - lengths] = True
     single = begins & np.append(begins[1:], True)
     edge = np.diff(np.concatenate([[False], single, [False]]).astype(np.int8))
     starts = np.flatnonzero((edge[:-1] == 1) | (single & first[:-1]))
     stops = np.flatnonzero((edge[1:] == -1) | (single & first[1:])) + 1
-    text = chars.astype(np.uint32).tobytes().decode("utf-32-le")
-    for start, stop in zip(starts[stops - starts > 1].tolist(), stops[stops - starts > 1].tolist()):
+    size = stops - starts
+    some = (size > 1) & (size <= characters.LONGEST_TOGETHER)
+    begins[single] = characters.mark_words(chars, starts[some], stops[some], table)[single]
+    begins[starts] = True
+    for start, stop in zip(starts[size > characters.LONGEST_TOGETHER].tolist(), stops[size > characters.LONGEST_TOGETHER].tolist()):
         begins[start:stop] = False
-        for word in characters.split_by_places(text[start:stop], places):
+        text = chars[start:stop].astype(np.uint32).tobytes().decode("utf-32-le")
+        for word in characters.split_by_places(text, places):
             begins[start] = True
             start += len(word)
 
@@ -207,6 +214,7 @@ def split_texts(texts: pa.ListArray, marks: pa.ListArray, trie: Trie, single_log
     sizes = pc.binary_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
     per_run, offsets, data, at, done = np.zeros(len(runs), np.int64), [], [], 0, 0
     ends = np.cumsum(sizes)
+    table = characters.place_table(places) if places is not None else None
     while at < len(runs):
         stop = max(at + 1, int(np.searchsorted(ends, done + RUN_BYTES_AT_ONCE, "right")))
         text = "".join(runs.slice(at, stop - at).to_pylist())
@@ -221,7 +229,7 @@ def split_texts(texts: pa.ListArray, marks: pa.ListArray, trie: Trie, single_log
         own, own_lengths = chars[in_han], lengths[han[at:stop]]
         cuts = split_runs(own, own_lengths, trie, single_logp)
         if places is not None:
-            join_singles(own, own_lengths, cuts, places)
+            join_singles(own, own_lengths, cuts, places, table)
         begins[in_han] = cuts
         total = np.concatenate([[0], np.cumsum(begins)])
         per_run[at:stop] = total[run_starts + lengths] - total[run_starts]

@@ -40,8 +40,9 @@ def find_unknown_words(docs: DataFrame, lexicon: DataFrame, min_count: int = 3)
     """
     places = learn_places(lexicon)
     first = cut_lineage(segment_runs(docs, replace(prepare_lexicon(lexicon), places=places)))
-    counts = cut_lineage(first.select(F.explode("tokens").alias("word")).where(F.col("word").rlike(IS_HAN))
-                         .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    # Looked at once for each word, not at every place.
+    counts = cut_lineage(first.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                         ).where(F.col("word").rlike(IS_HAN))
     corpus_size = counts.agg(F.sum("n")).first()[0] or 1
     lexicon_size = lexicon.agg(F.sum("freq")).first()[0] or 1
     new = counts.where(is_long_han() & (F.col("n") >= min_count)).join(lexicon, "word", "left_anti")
@@ -78,25 +79,29 @@ def segment_unknown_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def placed_words(docs: DataFrame, lex: SegmentLexicon) -> DataFrame:
-    """``doc_id, start, word`` for all Han words of two or more characters.
+    """``doc_id, start, word`` for all tokens of two or more characters.
 
     ``start`` counts the characters of all tokens before the word, so two
     segmentations of one text give equal words at one place the same ``start``.
+    Single characters, the larger part of many texts, are left out before rows are made.
     """
     ship_by_value(__name__)
 
-    def starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            lengths = pc.utf8_length(lists.flatten()).to_numpy(zero_copy_only=False).astype(np.int64)
+            words = lists.flatten()
+            lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             before = np.concatenate([[0], np.cumsum(lengths)])
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(before[:-1] - np.repeat(before[ends[:-1]], sizes)))
+            starts, long = before[:-1] - np.repeat(before[ends[:-1]], sizes), lengths > 1
+            kept = np.concatenate([[0], np.cumsum(long)])[ends]
+            placed = pa.StructArray.from_arrays([pa.array(starts[long]), words.filter(pa.array(long))], ["start", "word"])
+            yield pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), placed)
 
-    tokens = segment_runs(docs, lex).withColumn("starts", F.arrow_udf(starts, "array<long>")("tokens"))
-    return (tokens.select("doc_id", F.explode(F.arrays_zip("starts", "tokens")).alias("t"))
-            .select("doc_id", F.col("t.starts").alias("start"), F.col("t.tokens").alias("word"))
-            .where(is_long_han()))
+    # Marked non-deterministic, or the optimiser copies it into a filter and runs it twice.
+    placed = F.arrow_udf(place, "array<struct<start: bigint, word: string>>").asNondeterministic()("tokens")
+    return segment_runs(docs, lex).select("doc_id", F.inline(placed))
 
 
 def recall_of_held_back(docs: DataFrame, lexicon: DataFrame, every: int = 10) -> DataFrame:
@@ -111,7 +116,7 @@ def recall_of_held_back(docs: DataFrame, lexicon: DataFrame, every: int = 10) ->
     held = cut_lineage(ranked.where(F.col("rank") % every == 0).select("word"))
     known = cut_lineage(lexicon.join(held, "word", "left_anti"))
     truth = placed_words(docs, prepare_lexicon(lexicon)).join(broadcast_if_small(held), "word", "left_semi")
-    trial = placed_words(docs, find_unknown_words(docs, known)).join(
+    trial = placed_words(docs, find_unknown_words(docs, known)).where(is_long_han()).join(
         broadcast_if_small(known.select("word")), "word", "left_anti")
     places = (truth.withColumn("held", F.lit(1)).withColumn("new", F.lit(0))
               .unionByName(trial.withColumn("held", F.lit(0)).withColumn("new", F.lit(1)))
