corpus_keywords_tfidf: shuffle token lists by document instead of single terms

Symptom: Tagging documents with keywords shuffled about seven times what the documents take in a shuffle.
Evidence: Saved rows forget how they were dealt out, so every document's terms were shuffled four times, as one row for each term.
Fix: Token lists are dealt out by document, joined to one string each, and terms are counted, weighed and ranked there. IDF is saved and no longer worked out twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1323 -> 1194 s, shuffle 5.82 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.07 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 671 -> 147 MB; at 6 GB of input CPU 6091 -> 4813 s, shuffle 34.49 -> 11.32 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 6.35 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 738 -> 377 MB; with hot keys, at 1 GB of input CPU 1165 -> 1064 s, shuffle 5.82 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.07 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 671 -> 147 MB.

@@ -9,24 +9,34 @@ from textmill.operators import keywords as K
 from textmill.operators import terms as T
 from textmill.operators.segment import segment_runs
 from textmill.plans.corpus import HanProfile, clean_corpus, load_corpus
-from textmill.session import cut_lineage, deal_tokens, save_rows
+from textmill.session import deal_tokens, save_rows
+
+
+# A task counts, weighs and sorts the terms of its documents in one go, so it gets fewer tokens than others.
+TOKENS_PER_TASK = 125_000
 
 
 def document_keywords_tfidf(clean: DataFrame, k: int = 3) -> DataFrame:
     """``doc_id, rank, term, weight``: top terms by ``tf / len * ln(N / df)``
-    with IDF from the corpus itself."""
-    stats = T.term_stats(clean)
+    with IDF from the corpus itself.
+
+    ``clean`` is saved. Its token lists are dealt out by document, so that the terms of a
+    document are counted and ranked where they lie. IDF is saved, since its size is
+    looked at before it is used.
+    """
+    dealt = deal_tokens(clean, "doc_id", TOKENS_PER_TASK)
+    stats = T.term_stats(dealt)
     n = clean.agg(F.count(F.lit(1)).alias("N"))
-    idf = stats.crossJoin(F.broadcast(n)).select(
-        "term", F.log(F.col("N") / F.col("df")).alias("idf"))
+    idf = save_rows(stats.crossJoin(F.broadcast(n)).select(
+        "term", F.log(F.col("N") / F.col("df")).alias("idf")))
     # Every corpus term has an IDF, so the fallback value is never used.
     no_fallback = clean.sparkSession.createDataFrame([(0.0,)], "median_idf double")
-    return K.tfidf_keywords(clean.select("doc_id", "tokens"), idf, no_fallback, [], k, "doc_id")
+    return K.tfidf_keywords(dealt, idf, no_fallback, [], k, "doc_id")
 
 
 def corpus_keywords_tfidf(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     profile = HanProfile.load(spark, base)
-    clean = cut_lineage(clean_corpus(load_corpus(spark, base), profile))
+    clean = save_rows(clean_corpus(load_corpus(spark, base), profile))
     return document_keywords_tfidf(clean, k)
 
 

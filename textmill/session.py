@@ -105,16 +105,22 @@ def save_rows(df: DataFrame) -> DataFrame:
 
 # Tokens that one task unfolds into rows and sorts.
 TOKENS_PER_TASK = 1_000_000
+# No token has this character: tokens are letters and digits, or sentence breaks.
+BETWEEN_TOKENS = "\u0001"
 
 
-def deal_tokens(texts: DataFrame, key: str) -> DataFrame:
+def deal_tokens(texts: DataFrame, key: str, per_task: int | None = None) -> DataFrame:
     """Saved ``texts`` (``key, tokens``) dealt out by ``key``, so that whatever is grouped by it stays in its task.
 
-    Whole token lists take far less room in a shuffle than a row for each token. The
-    number of partitions follows the number of tokens, not the packed size.
+    Token lists joined to one string take far less room in a shuffle than arrays, or than
+    a row for each token. The number of partitions follows the number of tokens, not the
+    packed size: ``per_task`` tokens each, or ``TOKENS_PER_TASK``.
     """
     total = texts.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    return texts.repartition(max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // TOKENS_PER_TASK)), key)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // (per_task or TOKENS_PER_TASK)))
+    joined = texts.select(key, F.array_join("tokens", BETWEEN_TOKENS).alias("joined")).repartition(tasks, key)
+    return joined.select(key, F.when(F.col("joined") == "", F.array().cast("array<string>"))
+                         .otherwise(F.split("joined", BETWEEN_TOKENS)).alias("tokens"))
 
 
 # A table up to this size, in bytes of its rows as text, is sent to every task.
