@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmill.operators import search as S
+from textmill.plans import qa
 from textmill.plans.qa import TEXT, latin_tokenize, question_texts
 from textmill.sources.knowledge_base import answer_fields
 
@@ -94,3 +95,9 @@ def test_repeated_entries_count_each_time(spark):
     terms = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "entry_id long, term string")
     _, stats = S.build_index(terms, spark.createDataFrame([(1,), (1,), (2,), (3,)], "entry_id long"))
     assert tuple(stats.first()) == (4, 5 / 4)
+
+
+def test_copies_of_questions_are_looked_for_once(spark, data_root, scratch):
+    _, _, questions = qa._index_and_questions(spark, f"{data_root}/odd", scratch)
+    assert "Exchange" not in questions._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, questions.collect())) == sorted(map(str, qa.load_questions(spark, f"{data_root}/odd").collect()))

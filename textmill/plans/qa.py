@@ -315,7 +315,8 @@ def _index_and_questions(spark: SparkSession, base: str, out_dir: str):
     profile = load_han_profile(spark, base)
     entries = read_knowledge_base(read_table(spark, base, "kb_lines"))
     index = save_index(index_entries(entries, profile), f"{out_dir}/index")
-    return profile, index, load_questions(spark, base)
+    # Read for their texts and again for their answers; copies are looked for once.
+    return profile, index, save_rows(load_questions(spark, base))
 
 
 def find_answers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
